@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 CORRUPT = "_unreadable"
 
 STRICT = {"allowSingleQuotes": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+STRICT_NO_CORRUPT = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 LENIENT = {
     "allowSingleQuotes": "true",
     "allowBackslashEscapingAnyCharacter": "true",

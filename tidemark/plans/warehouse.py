@@ -8,12 +8,17 @@ transactions is summed in pieces rather than in one task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.functions.dates import as_date, in_month_of
 from tidemark.functions.text import portfolio_code
 from tidemark.operators import flows, registry, relational, temporal
+from tidemark.session import work_path
+from tidemark.sources import sinks
 from tidemark.sources.tables import Tables
 
 HOUSE_ASSET_MANAGER = "AM01"
@@ -441,3 +446,66 @@ def house_portfolio_exits(spark: SparkSession, root: str, house_manager: str = H
     moves = _portfolio_moves(Tables(spark, root), house_manager)
     left_house = F.coalesce(F.col("prev_house"), F.lit(False)) & F.coalesce(F.col("own_other"), F.lit(False))
     return moves.where(left_house).select(*MOVE_COLUMNS)
+
+
+# ---------------------------------------------------------------------------------------------------
+# Specialists and the monthly refresh job
+# ---------------------------------------------------------------------------------------------------
+SPECIALIST_ROLE = "Investment Specialist"
+# Channel given to a specialist whose consultant link carries none.
+DEFAULT_SPECIALIST_CHANNEL = "IS"
+
+
+def specialist_assignments_by_broker(spark: SparkSession, root: str) -> DataFrame:
+    """Dated investment-specialist assignments per broker, through the consultants' broker relations."""
+    t = Tables(spark, root)
+    users = t.warehouse("user").where(F.col("role") == SPECIALIST_ROLE).select(
+        F.col("id").alias("specialist_id"), F.col("code").alias("specialist_name")
+    )
+    links = t.warehouse("consultant_user").select(
+        F.col("id").alias("specialist_id"), F.col("parent_id").alias("consultant_id"),
+        F.coalesce("channel", F.lit(DEFAULT_SPECIALIST_CHANNEL)).alias("specialist_channel"),
+    )
+    relations = t.consultant_brokers.where(F.lower("back_relation").contains("broker consultant")).select(
+        "consultant_id", "broker_id", "start_date", "end_date"
+    )
+    return (
+        users.join(links, "specialist_id").join(relations, "consultant_id")
+        .select("broker_id", "specialist_id", "specialist_name", "specialist_channel", "start_date", "end_date")
+        .distinct()
+    )
+
+
+MONTHLY_FLOW_SCHEMA = T.StructType([
+    T.StructField("month_end", T.DateType()),
+    T.StructField("policy_id", T.LongType()),
+    T.StructField("product_id", T.LongType()),
+    T.StructField("fund_id", T.LongType()),
+    T.StructField("gross_amount_sum", T.DecimalType(28, 2)),
+    T.StructField("net_amount_sum", T.DecimalType(28, 2)),
+    T.StructField("in_amount", T.DecimalType(28, 2)),
+    T.StructField("out_amount", T.DecimalType(28, 2)),
+    T.StructField("transactions", T.LongType()),
+])
+
+
+def refresh_monthly_flows(spark: SparkSession, root: str, target: str, month_end="2024-06-30") -> str:
+    """Recompute one month of the fund flow aggregate and replace that month in ``target`` atomically.
+
+    A rerun, or a retry after a failed run, commits a new copy of the month; readers see only the latest.
+    """
+    day = dt.date.fromisoformat(month_end) if isinstance(month_end, str) else month_end
+    rows = monthly_fund_flows(Tables(spark, root).fund_transactions, day)
+    return sinks.publish(rows, target, ["month_end"], [{"month_end": day}])
+
+
+def read_monthly_flows(spark: SparkSession, target: str) -> DataFrame:
+    """The aggregate table as stored: every month at its latest refresh."""
+    return sinks.read_published(spark, target, MONTHLY_FLOW_SCHEMA, ["month_end"])
+
+
+def monthly_flow_refresh(spark: SparkSession, root: str, month_end="2024-06-30") -> DataFrame:
+    """Refresh one month of the aggregate in the shared folder and return that month as stored."""
+    target = work_path(spark, "monthly_fund_flows")
+    refresh_monthly_flows(spark, root, target, month_end)
+    return read_monthly_flows(spark, target).where(F.col("month_end") == as_date(month_end))

@@ -2,8 +2,8 @@
 
 A published dataset is a folder with two parts:
 
-* ``data/``: the rows, partitioned by the caller's columns and by ``run_id``. Every run writes new files
-  under its own ``run_id``; no file of an earlier run is touched.
+* ``data/``: the rows, partitioned by the caller's columns and by ``publish_run``. Every run writes new files
+  under its own run id; no file of an earlier run is touched.
 * ``_commits/``: one row per replaced partition and run, appended after the run's data is complete.
 
 Readers take, for every partition, the rows of its latest committed run. A rerun of a partition therefore
@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from tidemark.session import new_run_id
 
-RUN_ID = "run_id"
+RUN_ID = "publish_run"
 
 
 def publish(
