@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from tidemark.functions.dates import as_timestamp, event_instant, seconds_between
 from tidemark.operators import events as ev
 from tidemark.operators import relational
-from tidemark.session import work_path
+from tidemark.session import job_path
 from tidemark.sources import sinks
 from tidemark.sources.tables import Tables
 
@@ -148,7 +148,7 @@ def read_reconciliation(spark: SparkSession, target: str, as_of=AS_OF) -> DataFr
 
 def event_trigger_reconciliation(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Run the daily reconciliation job into the shared folder and return the published day's report."""
-    target = work_path(spark, "event_trigger_reconciliation")
+    target = job_path(spark, root, "event_trigger_reconciliation")
     write_reconciliation(Tables(spark, root), target, as_of)
     return read_reconciliation(spark, target, as_of)
 

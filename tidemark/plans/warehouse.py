@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from tidemark.functions.dates import as_date, in_month_of
 from tidemark.functions.text import portfolio_code
 from tidemark.operators import flows, registry, relational, temporal
-from tidemark.session import work_path
+from tidemark.session import job_path
 from tidemark.sources import sinks
 from tidemark.sources.tables import Tables
 
@@ -506,6 +506,6 @@ def read_monthly_flows(spark: SparkSession, target: str) -> DataFrame:
 
 def monthly_flow_refresh(spark: SparkSession, root: str, month_end="2024-06-30") -> DataFrame:
     """Refresh one month of the aggregate in the shared folder and return that month as stored."""
-    target = work_path(spark, "monthly_fund_flows")
+    target = job_path(spark, root, "monthly_fund_flows")
     refresh_monthly_flows(spark, root, target, month_end)
     return read_monthly_flows(spark, target).where(F.col("month_end") == as_date(month_end))

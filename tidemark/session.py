@@ -7,6 +7,7 @@ loss of any executor. It is read from the session and never invented here.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,3 +47,13 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def new_run_id() -> str:
     """A fresh identifier for one run of a job."""
     return uuid.uuid4().hex
+
+
+def dataset_key(root: str) -> str:
+    """A short stable name for a source folder, so outputs derived from different data sets never mix."""
+    return hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
+def job_path(spark: SparkSession, root: str, *parts: str) -> str:
+    """The working folder of a job over the tables below ``root``."""
+    return work_path(spark, dataset_key(root), *parts)
