@@ -1,6 +1,144 @@
 """DuckDB SQL stating what some queries return, over the tables registered as views under their names.
 
-Each statement is written independently of the Spark plans, as a second statement of the same rules.
+Each statement is written independently of the Spark plans, as a second statement of the same rules; the
+tests run both and compare.
 """
 
-QUERIES: dict[str, str] = {}
+# Signed daily totals per policy, product and contribution type.
+POLICY_DAILY_FLOWS = """
+SELECT effective_date, policy_id, product_id, contribution_type,
+       CAST(SUM(gross_amount) AS DECIMAL(28,2)) AS gross_amount_sum, COUNT(*) AS row_count
+FROM holder_transactions
+GROUP BY effective_date, policy_id, product_id, contribution_type
+"""
+
+# Transaction rows occurring more than once, with their number of copies.
+DUPLICATE_FACT_ROWS = """
+SELECT policy_id, product_id, fund_id, unit_holder_id, price_date, policy_transaction_number,
+       transaction_reference_number, gross_amount, net_amount, transaction_sub_type_code, ref_type,
+       transaction_type_code, group_name, COUNT(*) AS copies
+FROM fund_transactions
+GROUP BY ALL
+HAVING COUNT(*) >= 2
+"""
+
+# Switch in-legs paired with out-legs of the same policy transaction and cancelling net amount.
+SWITCH_LEG_PAIRS = """
+WITH legs AS (
+    SELECT * FROM fund_transactions
+    WHERE transaction_sub_type_code = '40A' AND group_name = 'Switches'
+), ins AS (
+    SELECT DISTINCT * FROM legs WHERE net_amount > 0
+), outs AS (
+    SELECT DISTINCT policy_id, policy_transaction_number, price_date, gross_amount, net_amount
+    FROM legs WHERE net_amount < 0
+)
+SELECT i.policy_id, i.policy_transaction_number, i.fund_id AS in_fund_id, i.price_date AS in_price_date,
+       i.gross_amount AS in_gross_amount, o.price_date AS out_price_date, o.gross_amount AS out_gross_amount,
+       i.net_amount
+FROM ins i JOIN outs o
+  ON i.policy_id = o.policy_id AND i.policy_transaction_number = o.policy_transaction_number
+ AND i.net_amount = -o.net_amount
+"""
+
+# Gate summary of every staged batch.
+STAGING_BATCH_GATE = """
+SELECT batch_id,
+       COUNT(*) FILTER (WHERE is_valid = false) AS invalid_rows,
+       COUNT(*) FILTER (WHERE is_valid IS NULL) AS unflagged_rows,
+       COUNT(*) FILTER (WHERE is_valid = true) AS valid_rows,
+       COUNT(DISTINCT fund_id) FILTER (WHERE is_valid = true) AS valid_keys,
+       CAST(CASE WHEN COUNT(*) FILTER (WHERE is_valid = false) = 0 THEN 1 ELSE 2 END AS SMALLINT) AS status_atomic,
+       CAST(CASE WHEN COUNT(*) FILTER (WHERE is_valid = false) = 0 THEN 1 ELSE 3 END AS SMALLINT) AS status_partial
+FROM fund_staging
+GROUP BY batch_id
+"""
+
+# Warehouse ids paired with mart ids of the same entity and exactly equal code.
+MART_KEY_MAP = """
+SELECT w.entity, w.id AS warehouse_id, w.code, m.id AS mart_id
+FROM entity_registry w
+LEFT JOIN entity_registry m
+  ON m.source = 'mart' AND m.entity = w.entity AND m.code = w.code
+WHERE w.source = 'warehouse'
+  AND w.entity IN ('policy', 'product', 'fund', 'unit_holder', 'broker', 'user')
+"""
+
+# Distinct active and dead-lettered messages per queue, and all deliveries.
+QUEUE_DEPTH_SNAPSHOT = """
+SELECT queue,
+       COUNT(DISTINCT message_id) FILTER (WHERE state = 'active') AS active_messages,
+       COUNT(DISTINCT message_id) FILTER (WHERE state = 'deadlettered') AS dead_lettered,
+       COUNT(*) AS deliveries
+FROM queue_messages
+GROUP BY queue
+"""
+
+# Each policy's earliest withdrawal day in the nine months to 2024-06-30 (smallest product on ties).
+FIRST_WITHDRAWAL = """
+WITH daily AS (
+    SELECT policy_id, product_id, effective_date, CAST(SUM(gross_amount) AS DECIMAL(28,2)) AS amount
+    FROM holder_transactions
+    WHERE contribution_type = 'W'
+      AND effective_date BETWEEN CAST(DATE '2024-06-30' - INTERVAL 9 MONTH AS DATE) + 1 AND DATE '2024-06-30'
+    GROUP BY policy_id, product_id, effective_date
+), ranked AS (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY policy_id ORDER BY effective_date, product_id) AS rn FROM daily
+)
+SELECT policy_id, product_id, effective_date AS withdrawal_date, amount FROM ranked WHERE rn = 1
+"""
+
+# Per policy, twelve-month inflows to 2024-06-30 and the house and third-party shares.
+POLICY_INFLOW_MIX = """
+WITH kept AS (
+    SELECT * FROM holder_transactions
+    WHERE effective_date BETWEEN CAST(DATE '2024-06-30' - INTERVAL 12 MONTH AS DATE) + 1 AND DATE '2024-06-30'
+      AND transaction_type IS NOT NULL AND transaction_type <> 'X'
+), sums AS (
+    SELECT policy_id,
+           CAST(COALESCE(SUM(gross_amount) FILTER (WHERE transaction_type IN ('LS', 'DO')), 0) AS DECIMAL(28,2))
+               AS total_inflows,
+           CAST(COALESCE(SUM(gross_amount) FILTER (WHERE transaction_type IN ('LS', 'DO') AND manco_type = 'MM'), 0)
+               AS DECIMAL(28,2)) AS mm_flows,
+           CAST(COALESCE(SUM(gross_amount) FILTER (WHERE transaction_type IN ('LS', 'DO') AND manco_type = 'TP'), 0)
+               AS DECIMAL(28,2)) AS tp_flows
+    FROM kept GROUP BY policy_id
+)
+SELECT policy_id, total_inflows, mm_flows, tp_flows,
+       CASE WHEN total_inflows <> 0 THEN CAST(mm_flows AS DOUBLE) / CAST(total_inflows AS DOUBLE) END AS mm_share,
+       CASE WHEN total_inflows <> 0 THEN CAST(tp_flows AS DOUBLE) / CAST(total_inflows AS DOUBLE) END AS tp_share
+FROM sums
+"""
+
+# Portfolio code of every policy version.
+POLICY_PORTFOLIO_CODES = """
+SELECT id AS version_id, policy_id, wrap_fund_name,
+       CASE WHEN strpos(wrap_fund_name, '(') > 0 AND strpos(wrap_fund_name, ')') > strpos(wrap_fund_name, '(')
+            THEN trim(substring(wrap_fund_name, strpos(wrap_fund_name, '(') + 1,
+                                strpos(wrap_fund_name, ')') - strpos(wrap_fund_name, '(') - 1), ' ')
+       END AS portfolio_code
+FROM policy_versions
+"""
+
+# Every transaction with each fund version valid on its price date, classified against the house manager.
+TRANSACTION_FUND_ATTRIBUTES = """
+SELECT t.policy_id, t.fund_id, t.price_date, t.policy_transaction_number, t.transaction_reference_number,
+       t.net_amount, v.id AS fund_version_id, v.asset_manager_number,
+       CASE WHEN v.asset_manager_number = 'AM01' THEN 'MM' ELSE 'TP' END AS manager_split
+FROM fund_transactions t
+LEFT JOIN fund_versions v
+  ON v.fund_id = t.fund_id AND t.price_date BETWEEN v.start_date AND v.end_date
+"""
+
+QUERIES: dict[str, str] = {
+    "policy_daily_flows": POLICY_DAILY_FLOWS,
+    "duplicate_fact_rows": DUPLICATE_FACT_ROWS,
+    "switch_leg_pairs": SWITCH_LEG_PAIRS,
+    "staging_batch_gate": STAGING_BATCH_GATE,
+    "mart_key_map": MART_KEY_MAP,
+    "queue_depth_snapshot": QUEUE_DEPTH_SNAPSHOT,
+    "first_withdrawal": FIRST_WITHDRAWAL,
+    "policy_inflow_mix": POLICY_INFLOW_MIX,
+    "policy_portfolio_codes": POLICY_PORTFOLIO_CODES,
+    "transaction_fund_attributes": TRANSACTION_FUND_ATTRIBUTES,
+}
