@@ -380,3 +380,70 @@ def report_months(t: Tables, month_end_dates) -> DataFrame:
         out = out.unionByName(f)
     return out
 
+
+
+# ---------------------------------------------------------------------------------------------------
+# Monthly series and the SQL table function
+# ---------------------------------------------------------------------------------------------------
+SERIES_FIRST = "2024-01-31"
+SERIES_LAST = "2024-06-30"
+
+
+def publish_monthly_series(t: Tables, target: str, first=SERIES_FIRST, last=SERIES_LAST) -> list:
+    """Run the report for every month end from ``first`` to ``last`` and replace each month's partition."""
+    from tidemark.sources import sinks
+
+    months = month_ends(first, last)
+    for month in months:
+        sinks.publish(report(t, month), target, ["month_end_date"], [{"month_end_date": month}])
+    return months
+
+
+def read_monthly_series(spark: SparkSession, target: str) -> DataFrame:
+    from tidemark.sources import sinks
+
+    probe = spark.read.parquet(f"{target}/data")
+    fields = [f for f in probe.schema.fields if f.name != "publish_run"]
+    from pyspark.sql import types as T
+
+    schema = T.StructType([
+        T.StructField("month_end_date", T.DateType()), *[f for f in fields if f.name != "month_end_date"]
+    ])
+    current = sinks.read_published(spark, target, schema, ["month_end_date"])
+    return current.select(*REPORT_COLUMNS)
+
+
+def reintermediation_monthly_series(spark: SparkSession, root: str, first=SERIES_FIRST,
+                                    last=SERIES_LAST) -> DataFrame:
+    """The report for every month end of a range, stored one partition per month; reruns replace months."""
+    from tidemark.session import job_path
+
+    target = job_path(spark, root, "reintermediation_series")
+    publish_monthly_series(Tables(spark, root), target, first, last)
+    return read_monthly_series(spark, target)
+
+
+FUNCTION_NAME = "reintermediation_ids"
+
+
+def register_report_function(spark: SparkSession, root: str, first=SERIES_FIRST, last=SERIES_LAST,
+                             name: str = FUNCTION_NAME) -> str:
+    """Make the report callable from SQL as ``name(month_end DATE)``, a table function over the stored series.
+
+    Dashboards pass the month end as a parameter: ``SELECT * FROM reintermediation_ids(DATE'2024-06-30')``.
+    """
+    series = reintermediation_monthly_series(spark, root, first, last)
+    view = f"{name}_series"
+    series.createOrReplaceTempView(view)
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in series.schema.fields)
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(month_end DATE) RETURNS TABLE ({fields}) "
+        f"RETURN SELECT * FROM {view} WHERE month_end_date = month_end"
+    )
+    return name
+
+
+def reintermediation_sql_function(spark: SparkSession, root: str, end_date=END_DATE) -> DataFrame:
+    """Register the SQL table function and call it for ``end_date`` as a dashboard would."""
+    name = register_report_function(spark, root)
+    return spark.sql(f"SELECT * FROM {name}(DATE'{end_date}')")
