@@ -130,7 +130,27 @@ LEFT JOIN fund_versions v
   ON v.fund_id = t.fund_id AND t.price_date BETWEEN v.start_date AND v.end_date
 """
 
+# The valid staged row with the highest staging id per batch and fund.
+STAGING_WINNERS = """
+WITH valid AS (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY batch_id, fund_id ORDER BY id DESC) AS rn,
+           COUNT(*) OVER (PARTITION BY batch_id, fund_id) AS rows_for_key
+    FROM fund_staging WHERE is_valid = true
+)
+SELECT batch_id, fund_id, id AS staging_id, effective_date, hash_key, asset_manager_number, rows_for_key
+FROM valid WHERE rn = 1
+"""
+
+# Subjects of custom-event triggers: prefix then suffix, a missing part counting as empty.
+TRIGGER_SUBJECT_CATALOG = """
+SELECT DISTINCT coalesce(subject_begins_with, '') || coalesce(subject_ends_with, '') AS subject
+FROM event_routes
+WHERE kind = 'trigger' AND trigger_type = 'CustomEventsTrigger'
+"""
+
 QUERIES: dict[str, str] = {
+    "staging_winners": STAGING_WINNERS,
+    "trigger_subject_catalog": TRIGGER_SUBJECT_CATALOG,
     "policy_daily_flows": POLICY_DAILY_FLOWS,
     "duplicate_fact_rows": DUPLICATE_FACT_ROWS,
     "switch_leg_pairs": SWITCH_LEG_PAIRS,
