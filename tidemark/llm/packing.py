@@ -28,7 +28,7 @@ END_TOKEN = 1
 # Tokens of document ends held back in a task before they are packed.
 HELD_TOKENS = 1 << 24
 # Words whose tokens a worker remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 
 
 class WordTokens(dict):
@@ -39,10 +39,7 @@ class WordTokens(dict):
         self.tokenizer = Tokenizer.from_str(vocabulary)
 
     def __missing__(self, word: bytes) -> bytes:
-        lower = word.lower()
-        if lower != word and word.isascii() and b"<|" not in word:
-            found = self[lower]
-        elif len(word) > 2 and word[-1] in b".," and chr(word[-2]).isascii() and chr(word[-2]).isalpha():
+        if len(word) > 2 and word[-1] in b".," and chr(word[-2]).isascii() and chr(word[-2]).isalpha():
             # A mark after a letter is a token of its own.
             found = self[word[:-1]] + self[word[-1:]]
         else:
@@ -53,6 +50,10 @@ class WordTokens(dict):
         return found
 
     def encode(self, text: bytes) -> bytes:
+        # The tokenizer lower-cases text itself. Doing it here halves the words to remember, but must not touch
+        # reserved strings, nor letters that an accent follows (bytes CC and CD), which may combine in one case only.
+        if b"<|" not in text and b"\xcc" not in text and b"\xcd" not in text:
+            text = text.lower()
         return b"".join(map(self.__getitem__, text.split()))
 
 
