@@ -41,12 +41,13 @@ class BloomFilter:
             yield ((first + np.uint64(i) * step) & np.uint64(SEGMENT_BITS - 1)).astype(np.int64)
 
     def contains(self, keys: np.ndarray) -> np.ndarray:
-        live, segment, found = np.arange(len(keys)), keys % self.segments, np.zeros(len(keys), bool)
-        for i in range(self.probes):
-            x = mixed(keys[live], 1).view(np.uint64)
-            at = ((x & np.uint64(SEGMENT_BITS - 1)) + np.uint64(i) * (x >> np.uint64(32) | np.uint64(1))) & np.uint64(SEGMENT_BITS - 1)
-            at = at.astype(np.int64)
-            live = live[self.bits[segment[live], at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1]
+        x = mixed(keys, 1).view(np.uint64)
+        at, step, segment, live = x, x >> np.uint64(32) | np.uint64(1), keys % self.segments, np.arange(len(keys))
+        for _ in range(self.probes):
+            bit = (at & np.uint64(SEGMENT_BITS - 1)).astype(np.int64)
+            held = self.bits[segment, bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1
+            at, step, segment, live = (at + step)[held], step[held], segment[held], live[held]
+        found = np.zeros(len(keys), bool)
         found[live] = True
         return found
 
@@ -75,6 +76,6 @@ def build(keys: DataFrame, n_keys: int, bits_per_key: int = BITS_PER_KEY) -> Blo
             yield pa.RecordBatch.from_pydict({"segment": pa.array([number]), "bits": pa.array([bits.tobytes()])})
 
     dealt = keys.repartition(F.pmod(F.col(keys.columns[0]), F.lit(n_segments)))
-    for number, bits in dealt.mapInArrow(segments, "segment long, bits binary").toLocalIterator():
+    for number, bits in dealt.mapInArrow(segments, "segment long, bits binary").collect():
         whole.bits[number] = np.frombuffer(bytes(bits), np.uint8)
     return whole

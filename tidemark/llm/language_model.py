@@ -92,14 +92,15 @@ class GramModel:
         self.grams, self.means, self.n_tokens, self.n_words = grams, means, n_tokens, n_words
 
     def counts(self, grams: np.ndarray, size: int) -> np.ndarray:
-        """Estimated counts, read back level by level."""
+        """Estimated counts, read back level by level, once for each distinct n-gram."""
+        grams, places = np.unique(grams, return_inverse=True)
         levels, live = np.zeros(len(grams), np.int64), np.arange(len(grams))
         for level in range(1, len(self.means[size])):
             live = live[self.grams.contains(_level_keys(grams[live], size, level))]
             if not len(live):
                 break
             levels[live] = level
-        return self.means[size][levels]
+        return self.means[size][levels][places]
 
     def log10(self, words: np.ndarray) -> np.ndarray:
         """The logarithm of each token's probability after the one before."""
