@@ -60,9 +60,9 @@ def test_python_literal_constants_only_outside_strings(spark):
     parsed = js.parse_object(js.python_literal_as_json(F.col("s")), _parse_datatype_string(f"struct<{schema}>"),
                              lenient=True)
     row = df.select(parsed.alias("p")).first()["p"]
+    assert row is not None
     assert row["a"] is None and row["b"] == "None of True" and row["c"] == "true"
     assert row["d"] == "o'neill False" and row["e"] == '{"f":false}'
-    assert row[js.CORRUPT] is None
 
 
 def test_body_repair_statuses(spark):

@@ -70,7 +70,7 @@ def event_instant(text: Column | str) -> Column:
     NULL when the text is absent or in any other form.
     """
     text = F.col(text) if isinstance(text, str) else text
-    seconds = F.to_timestamp(F.concat(F.substring(text, 1, 19), F.lit("Z")), "yyyy-MM-dd'T'HH:mm:ssX")
+    seconds = F.try_to_timestamp(F.concat(F.substring(text, 1, 19), F.lit("Z")), F.lit("yyyy-MM-dd'T'HH:mm:ssX"))
     fraction = F.regexp_extract(text, r"\.(\d+)Z$", 1)
     micros = F.when(fraction == "", F.lit(0)).otherwise(F.rpad(F.substring(fraction, 1, 6), 6, "0").cast("long"))
     return F.when(text.rlike(EVENT_TIME_PATTERN), F.timestamp_micros(F.unix_micros(seconds) + micros))

@@ -6,30 +6,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT = "_unreadable"
-
-STRICT = {"allowSingleQuotes": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
-STRICT_NO_CORRUPT = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+STRICT = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 LENIENT = {
     "allowSingleQuotes": "true",
     "allowBackslashEscapingAnyCharacter": "true",
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT,
 }
 
 
-def with_corrupt_field(schema: T.StructType) -> T.StructType:
-    return T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType())])
-
-
 def parse_object(text: Column, schema: T.StructType, lenient: bool = False) -> Column:
-    """Parse JSON text into ``schema`` plus a marker field that is set when the text is unreadable."""
-    return F.from_json(text, with_corrupt_field(schema), LENIENT if lenient else STRICT)
+    """Parse JSON text into ``schema``; NULL unless the text is exactly one readable object.
+
+    The text is read as the only element of an array, which fails on anything before or after the object.
+    """
+    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), LENIENT if lenient else STRICT)
+    return F.when(F.size(found) == 1, F.get(found, F.lit(0)))
 
 
 def is_readable(parsed: Column) -> Column:
     """True when ``parse_object`` read the text."""
-    return parsed.isNotNull() & parsed[CORRUPT].isNull()
+    return parsed.isNotNull()
 
 
 def repair_quotes(text: Column) -> Column:
@@ -47,8 +43,10 @@ def python_literal_as_json(text: Column) -> Column:
     """Rewrite a printed Python literal as JSON text that the lenient parser reads.
 
     Quoted strings stay as they are (either quote style is accepted by the parser); the constants
-    ``None``, ``True`` and ``False`` outside strings become ``null``, ``true`` and ``false``.
+    ``None``, ``True`` and ``False`` outside strings become ``null``, ``true`` and ``false``. Characters written
+    as ``\\xa0`` become ``\\u00a0``.
     """
+    text = F.regexp_replace(text, r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})", r"$1\\u00$2")
     for word, spelling in PYTHON_CONSTANTS.items():
         text = F.regexp_replace(text, r"\b" + word + r"\b" + _OUTSIDE_QUOTES, spelling)
     return text

@@ -34,13 +34,18 @@ BLOB_CREATED = "Microsoft.Storage.BlobCreated"
 QUEUE_TRIGGER = "pipeline_queue_trigger"
 
 
+def body_text(body: Column) -> Column:
+    """The text of a body; NULL if it is not valid UTF-8."""
+    return F.try_validate_utf8(body.cast("string"))
+
+
 def parse_body(body: Column) -> Column:
     """A struct of status and event fields from a binary UTF-8 JSON body.
 
     The body is read as strict JSON; if that fails it is read again after the quote repair. ``status`` is
     ``ok``, ``repaired`` or ``malformed`` (with NULL fields).
     """
-    text = F.decode(body, "UTF-8")
+    text = body_text(body)
     first = js.parse_object(text, EVENT_FIELDS)
     second = js.parse_object(js.repair_quotes(text), EVENT_FIELDS)
     ok, repaired = js.is_readable(first), js.is_readable(second)
@@ -70,8 +75,8 @@ def trigger_subjects(routes: DataFrame) -> DataFrame:
 def trigger_runs(logs: DataFrame) -> DataFrame:
     """Custom-event trigger runs with the event each received; unreadable JSON gives NULL fields."""
     runs = logs.where((F.col("log_type") == TRIGGER_RUNS) & (F.col("trigger_type") == CUSTOM_EVENTS_TRIGGER))
-    params = F.from_json("parameters", TRIGGER_PARAMETERS, js.STRICT_NO_CORRUPT)
-    payload = F.from_json(params["EventPayload"], EVENT_FIELDS, js.STRICT_NO_CORRUPT)
+    params = F.from_json("parameters", TRIGGER_PARAMETERS, js.STRICT)
+    payload = F.from_json(params["EventPayload"], EVENT_FIELDS, js.STRICT)
     return runs.select(
         "time_generated", "trigger_name",
         params["TriggerTime"].alias("trigger_time"),

@@ -399,18 +399,11 @@ def publish_monthly_series(t: Tables, target: str, first=SERIES_FIRST, last=SERI
     return months
 
 
-def read_monthly_series(spark: SparkSession, target: str) -> DataFrame:
+def read_monthly_series(t: Tables, target: str) -> DataFrame:
     from tidemark.sources import sinks
 
-    probe = spark.read.parquet(f"{target}/data")
-    fields = [f for f in probe.schema.fields if f.name != "publish_run"]
-    from pyspark.sql import types as T
-
-    schema = T.StructType([
-        T.StructField("month_end_date", T.DateType()), *[f for f in fields if f.name != "month_end_date"]
-    ])
-    current = sinks.read_published(spark, target, schema, ["month_end_date"])
-    return current.select(*REPORT_COLUMNS)
+    schema = report(t, dt.date.fromisoformat(SERIES_LAST)).schema
+    return sinks.read_published(t.spark, target, schema, ["month_end_date"]).select(*REPORT_COLUMNS)
 
 
 def reintermediation_monthly_series(spark: SparkSession, root: str, first=SERIES_FIRST,
@@ -420,7 +413,7 @@ def reintermediation_monthly_series(spark: SparkSession, root: str, first=SERIES
 
     target = job_path(spark, root, "reintermediation_series")
     publish_monthly_series(Tables(spark, root), target, first, last)
-    return read_monthly_series(spark, target)
+    return read_monthly_series(Tables(spark, root), target)
 
 
 FUNCTION_NAME = "reintermediation_ids"

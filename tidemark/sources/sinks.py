@@ -71,16 +71,15 @@ def read_published(
     ``schema`` lists the data columns and the partition columns with their types.
     """
     replace_by = list(replace_by or partition_by)
-    commits = spark.read.parquet(f"{target}/_commits")
+    keys = [schema[c] for c in replace_by]
+    commits = spark.read.schema(T.StructType([*keys, T.StructField(RUN_ID, T.StringType()), T.StructField("committed_at", T.TimestampType())]))
+    commits = commits.parquet(f"{target}/_commits")
     latest = commits.groupBy(*replace_by).agg(F.max_by(RUN_ID, "committed_at").alias(RUN_ID))
-    data_fields = [f for f in schema.fields if f.name not in partition_by]
+    # With declared types, partition values keep their text (batch 00123), and a dataset without rows can be read.
+    stored = T.StructType([*schema.fields, T.StructField(RUN_ID, T.StringType())])
     reader = spark.read.format(fmt).options(**(options or {})).option("basePath", f"{target}/data")
-    if fmt != "parquet":
-        reader = reader.schema(T.StructType(data_fields))
-    data = reader.load(f"{target}/data")
-    data = data.withColumns({f.name: F.col(f.name).cast(f.dataType) for f in schema.fields if f.name in partition_by})
-    # The commit log holds one row per run and partition, so it stays small next to the data.
-    current = data.join(F.broadcast(latest), [*replace_by, RUN_ID], "left_semi")
+    data = reader.schema(stored).load(f"{target}/data")
+    current = data.join(latest, [*replace_by, RUN_ID], "left_semi")
     return current.select(*[f.name for f in schema.fields])
 
 
