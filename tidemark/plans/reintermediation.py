@@ -402,7 +402,7 @@ def publish_monthly_series(t: Tables, target: str, first=SERIES_FIRST, last=SERI
 def read_monthly_series(t: Tables, target: str) -> DataFrame:
     from tidemark.sources import sinks
 
-    schema = report(t, dt.date.fromisoformat(SERIES_LAST)).schema
+    schema = report(t, month_ends(SERIES_LAST, SERIES_LAST)[0]).schema
     return sinks.read_published(t.spark, target, schema, ["month_end_date"]).select(*REPORT_COLUMNS)
 
 
