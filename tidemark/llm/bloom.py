@@ -16,11 +16,26 @@ from pyspark.sql import functions as F
 SEGMENT_BITS = 1 << 16
 BITS_PER_KEY = 10
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-
-
-def mixed(keys: np.ndarray, salt: int = 0) -> np.ndarray:
-    """Scramble 64-bit keys; another salt gives an unrelated result."""
-    x = (keys.view(np.uint64) ^ np.uint64(salt * 0xD6E8FEB86659FD93 & 2**64 - 1)) * _MIX
+_SALT = np.uint64(0xD6E8FEB86659FD93)
+_GATHERED_ROWS = 1 << 20
+
+
+def gathered(batches: Iterable[pa.RecordBatch], rows: int = _GATHERED_ROWS) -> Iterator[pa.Table]:
+    """The same rows in pieces of about ``rows``: numpy works on few long arrays far faster than on many short ones."""
+    held, n = [], 0
+    for batch in batches:
+        held.append(batch)
+        n += batch.num_rows
+        if n >= rows:
+            yield pa.Table.from_batches(held)
+            held, n = [], 0
+    if n:
+        yield pa.Table.from_batches(held)
+
+
+def mixed(keys: np.ndarray, salt: int | np.ndarray = 0) -> np.ndarray:
+    """Scramble 64-bit keys; another salt, one for all keys or one for each, gives an unrelated result."""
+    x = (keys.view(np.uint64) ^ np.atleast_1d(salt).astype(np.uint64) * _SALT) * _MIX
     x = (x ^ x >> np.uint64(32)) * np.uint64(0xC2B2AE3D27D4EB4F)
     return (x ^ x >> np.uint64(29)).view(np.int64)
 
@@ -63,15 +78,17 @@ def build(keys: DataFrame, n_keys: int, bits_per_key: int = BITS_PER_KEY) -> Blo
 
     def segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         positions, own = BloomFilter(1, bits_per_key).positions, {}
-        for batch in batches:
-            values = batch.column(0).to_numpy(zero_copy_only=False)
+        for piece in gathered(batches):
+            values = piece.column(0).to_numpy()
             segment = values % n_segments
             order = np.argsort(segment, kind="stable")
             numbers, starts = np.unique(segment[order], return_index=True)
             for number, rows in zip(numbers.tolist(), np.split(order, starts[1:])):
-                bits = own.setdefault(number, np.zeros(SEGMENT_BITS // 8, np.uint8))
+                marks = np.zeros(SEGMENT_BITS, bool)
                 for at in positions(values[rows]):
-                    np.bitwise_or.at(bits, at >> 3, np.left_shift(1, at & 7).astype(np.uint8))
+                    marks[at] = True
+                bits = np.packbits(marks, bitorder="little")
+                own[number] = own[number] | bits if number in own else bits
         for number, bits in own.items():
             yield pa.RecordBatch.from_pydict({"segment": pa.array([number]), "bits": pa.array([bits.tobytes()])})
 

@@ -29,9 +29,11 @@ from tidemark.llm.common import stored, table
 MAX_FILTER_BYTES = 1 << 27
 FREQUENT_WORDS = 1 << 20
 PAIR_WEIGHT = 0.4
-_COUNTED_TOKENS = 1 << 21
-# No word holds white space, so this is never a word's hash.
-END = np.uint64(xxh64_intdigest(b"\n", 42))
+_COUNTED_TOKENS = 1 << 22
+# Words have even hashes and pairs odd ones, so both are counted under one key. No word holds white space, so this
+# is never a word's hash.
+_EVEN = np.int64(-2)
+END = np.uint64(xxh64_intdigest(b"\n", 42)).astype(np.int64) & _EVEN
 
 SCORED = T.StructType([
     T.StructField("n_tokens", T.LongType()),
@@ -47,22 +49,22 @@ def tokens(texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
     parts = []
     for text in texts:
         words = text.lower().split()
-        parts.append(np.append(np.fromiter(map(xxh64_intdigest, words, repeat(42)), np.uint64, len(words)), END))
-    return np.concatenate(parts).view(np.int64), np.array([len(p) for p in parts])
+        parts.append(np.append(np.fromiter(map(xxh64_intdigest, words, repeat(42)), np.uint64, len(words)).view(np.int64), END))
+    return np.concatenate(parts) & _EVEN, np.array([len(p) for p in parts])
 
 
 def pairs(words: np.ndarray) -> np.ndarray:
     """A hash of each token with the one before; the first of a text follows an end."""
-    before = np.append(END.view(np.int64), words[:-1])
-    return bloom.mixed(bloom.mixed(before, 7) ^ words, 8)
+    before = np.append(END, words[:-1])
+    return bloom.mixed(bloom.mixed(before, 7) ^ words, 8) | 1
 
 
 def count_grams(texts: DataFrame) -> DataFrame:
     """(size, gram, n) over the one column of texts: words have size 1 and pairs size 2."""
 
-    def counts(held: list[np.ndarray], size: int) -> pa.RecordBatch:
+    def counts(held: list[np.ndarray]) -> pa.RecordBatch:
         grams, n = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(np.full(len(n), size, np.int8)), pa.array(grams), pa.array(n)], ["size", "gram", "n"])
+        return pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n)], ["gram", "n"])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
@@ -71,17 +73,18 @@ def count_grams(texts: DataFrame) -> DataFrame:
                 held.append(tokens(t.as_py() or b"" for t in batch.column(0))[0])
                 n += len(held[-1])
             if n >= _COUNTED_TOKENS:
-                yield counts(held, 1)
-                yield counts([pairs(w) for w in held], 2)
+                yield counts(held)
+                yield counts([pairs(w) for w in held])
                 held, n = [], 0
         if held:
-            yield counts(held, 1)
-            yield counts([pairs(w) for w in held], 2)
+            yield counts(held)
+            yield counts([pairs(w) for w in held])
 
-    return texts.select(F.col(texts.columns[0]).cast("binary")).mapInArrow(run, "size byte, gram long, n long").groupBy("size", "gram").agg(F.sum("n").alias("n"))
+    found = texts.select(F.col(texts.columns[0]).cast("binary")).mapInArrow(run, "gram long, n long")
+    return found.groupBy("gram").agg(F.sum("n").alias("n")).select((F.col("gram").bitwiseAND(1) + 1).alias("size"), "gram", "n")
 
 
-def _level_keys(grams: np.ndarray, size: int, level: int) -> np.ndarray:
+def _level_keys(grams: np.ndarray, size: int | np.ndarray, level: int | np.ndarray) -> np.ndarray:
     return bloom.mixed(grams, 100 * size + level)
 
 
@@ -92,21 +95,21 @@ class GramModel:
         self.grams, self.means, self.n_tokens, self.n_words = grams, means, n_tokens, n_words
 
     def counts(self, grams: np.ndarray, size: int) -> np.ndarray:
-        """Estimated counts, read back level by level, once for each distinct n-gram."""
-        grams, places = np.unique(grams, return_inverse=True)
+        """Estimated counts of distinct n-grams, read back level by level."""
         levels, live = np.zeros(len(grams), np.int64), np.arange(len(grams))
         for level in range(1, len(self.means[size])):
             live = live[self.grams.contains(_level_keys(grams[live], size, level))]
             if not len(live):
                 break
             levels[live] = level
-        return self.means[size][levels][places]
-
-    def log10(self, words: np.ndarray) -> np.ndarray:
-        """The logarithm of each token's probability after the one before."""
-        alone = self.counts(words, 1)
-        before = np.append(self.counts(np.array([END]).view(np.int64), 1), alone[:-1])
-        paired = np.minimum(self.counts(pairs(words), 2) / np.maximum(before, 1), 1)
+        return self.means[size][levels]
+
+    def log10(self, distinct: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The logarithm of the probability of each token ``distinct[places]`` after the one before."""
+        alone = self.counts(distinct, 1)[places]
+        before = np.append(self.counts(np.array([END]), 1), alone[:-1])
+        grams, at = np.unique(pairs(distinct[places]), return_inverse=True)
+        paired = np.minimum(self.counts(grams, 2)[at] / np.maximum(before, 1), 1)
         return np.log10(PAIR_WEIGHT * paired + (1 - PAIR_WEIGHT) * (alone + 1) / (self.n_tokens + self.n_words + 1))
 
 
@@ -126,11 +129,10 @@ def fit(counts: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES, frequent_wo
     n_keys = sum(r.grams * r.level for r in histogram if r.level >= lowest and (r["size"] == 1 or r.level > 1))
 
     def keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            size, gram, most = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(3))
-            for s in (1, 2):
-                for i in range(1, int(most.max(initial=0)) + 1):
-                    yield pa.RecordBatch.from_arrays([pa.array(_level_keys(gram[(size == s) & (most >= i)], s, i))], ["key"])
+        for piece in bloom.gathered(batches):
+            size, gram, most = (piece.column(i).to_numpy().astype(np.int64) for i in range(3))
+            levels = np.arange(1, most.sum() + 1) - np.repeat(np.cumsum(most) - most, most)
+            yield pa.RecordBatch.from_arrays([pa.array(_level_keys(np.repeat(gram, most), np.repeat(size, most), levels))], ["key"])
 
     filter_ = bloom.build(held.select("size", "gram", level.alias("level")).mapInArrow(keys, "key long"), n_keys)
     frequent = next((k for k in range(1, top + 2) if sum(r.grams for r in words.values() if r.level >= k) <= frequent_words))
@@ -158,11 +160,12 @@ def score_texts(docs: DataFrame, trains: Column, max_filter_bytes: int = MAX_FIL
         model, grams, n = shared.value
         words, lengths = tokens(t.as_py() or b"" for t in texts)
         starts = np.cumsum(lengths) - lengths
-        at = np.minimum(np.searchsorted(grams, words), max(len(grams) - 1, 0))
-        known = grams[at] == words if len(grams) else np.zeros(len(words), bool)
-        logs = np.where(known, np.log10(np.where(known, n[at], 0) + 1), 0) if len(grams) else np.zeros(len(words))
+        distinct, places = np.unique(words, return_inverse=True)
+        at = np.minimum(np.searchsorted(grams, distinct), max(len(grams) - 1, 0))
+        exact = np.where(grams[at] == distinct, n[at], 0) if len(grams) else np.zeros(len(distinct), np.int64)
+        known, logs = (exact > 0)[places], np.log10(exact + 1)[places]
         others = np.append(0, np.cumsum(np.add.reduceat(~known, starts, dtype=np.int64))).astype(np.int32)
-        columns = [lengths, np.add.reduceat(known, starts, dtype=np.int64), np.add.reduceat(logs, starts), np.add.reduceat(model.log10(words), starts)]
+        columns = [lengths, np.add.reduceat(known, starts, dtype=np.int64), np.add.reduceat(logs, starts), np.add.reduceat(model.log10(distinct, places), starts)]
         lists = pa.ListArray.from_arrays(pa.array(others), pa.array(words[~known]))
         return pa.StructArray.from_arrays([*map(pa.array, columns), lists], fields=list(arrow_type))
 
