@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Open ends of effective-dated rows.
@@ -46,6 +47,18 @@ def in_trailing_months(col: Column | str, end, months: int, upper: bool = True)
     return (lower & (col <= as_date(end))) if upper else lower
 
 
+def for_each_window(rows: DataFrame, col: str, ends: Sequence, months: int, name: str) -> DataFrame:
+    """Each row once for every date of ``ends`` whose trailing window holds ``col``; the date becomes column ``name``.
+
+    ``ends`` are dates or ISO texts. The range of all windows is also a plain filter, which reaches the scan.
+    """
+    ends = sorted({dt.date.fromisoformat(e) if isinstance(e, str) else e for e in ends})
+    if ends:
+        rows = rows.where((F.col(col) >= trailing_window_start(ends[0], months)) & (F.col(col) <= as_date(ends[-1])))
+    held = F.filter(F.array(*map(F.lit, ends)).cast("array<date>"), lambda end: in_trailing_months(col, end, months))
+    return rows.withColumn(name, F.explode(held))
+
+
 def in_month_of(col: Column | str, month_end, lookback_months: int = 0) -> Column:
     """Rows dated in the calendar month of ``month_end``, optionally from ``lookback_months`` earlier."""
     col = F.col(col) if isinstance(col, str) else col

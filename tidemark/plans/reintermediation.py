@@ -8,17 +8,25 @@ to the two manager types and names the investment specialists serving the consul
 The side branches (withdrawals, inflow mix) are per-policy aggregates that combine partially on the map
 side; the transfer cohort is small and joins the holder flows by policy, where adaptive execution splits a
 policy holding a large share of the flows.
+
+The functions over ``Tables`` take any number of report dates and compute them in one plan: rows carry the report
+date they belong to as ``month_end_date``.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.dates import as_date, in_trailing_months, trailing_window_start, valid_on
+from tidemark.functions.dates import for_each_window, in_trailing_months, trailing_window_start, valid_on
 from tidemark.functions.text import contains_ignore_case
 from tidemark.operators import registry, relational, temporal
 from tidemark.operators.flows import HOUSE, THIRD_PARTY
+from tidemark.session import job_path
+from tidemark.sources import sinks
 from tidemark.sources.tables import Tables
 
 END_DATE = "2024-06-30"
@@ -34,6 +42,7 @@ WITHDRAWAL_MONTHS = 9
 FLOW_MONTHS = 12
 
 MONEY = "decimal(28,2)"
+REPORT_DATE = "month_end_date"
 
 
 # ---------------------------------------------------------------------------------------------------
@@ -81,17 +90,15 @@ def broker_channel_history(t: Tables) -> DataFrame:
     return temporal.previous_value(distinct, ["policy_id"], order, "channel", "previous_channel")
 
 
-def channel_transfers(t: Tables, end_date=END_DATE, origin_channel: str = ORIGIN_CHANNEL) -> DataFrame:
-    """Assignments in the three months to ``end_date`` that moved a policy out of the origin channel."""
-    history = broker_channel_history(t)
-    moved = history.where(
-        in_trailing_months("start_date", end_date, TRANSFER_MONTHS)
-        & (F.col("previous_channel") == origin_channel)
+def channel_transfers(t: Tables, end_dates: Sequence, origin_channel: str = ORIGIN_CHANNEL) -> DataFrame:
+    """Assignments in the three months to each report date that moved a policy out of the origin channel."""
+    moved = broker_channel_history(t).where(
+        (F.col("previous_channel") == origin_channel)
         & F.col("channel").isNotNull()
         & (F.col("channel") != F.col("previous_channel"))
     )
-    return moved.select(
-        "policy_id", "broker_id", "consultant_id", F.col("start_date").alias("transfer_date"), "channel",
+    return for_each_window(moved, "start_date", end_dates, TRANSFER_MONTHS, REPORT_DATE).select(
+        REPORT_DATE, "policy_id", "broker_id", "consultant_id", F.col("start_date").alias("transfer_date"), "channel",
         "previous_channel",
     )
 
@@ -118,15 +125,17 @@ def specialists_by_consultant(t: Tables) -> DataFrame:
 # ---------------------------------------------------------------------------------------------------
 # Flows
 # ---------------------------------------------------------------------------------------------------
-def flows_around_transfer(t: Tables, end_date=END_DATE, origin_channel: str = ORIGIN_CHANNEL) -> DataFrame:
+def flows_around_transfer(t: Tables, end_dates: Sequence, origin_channel: str = ORIGIN_CHANNEL) -> DataFrame:
     """Absolute contribution and withdrawal flows of each transferred policy, before and after the move."""
-    transfers = channel_transfers(t, end_date, origin_channel)
-    holder = t.holder_transactions.where(
-        F.col("contribution_type").isin("C", "W") & in_trailing_months("effective_date", end_date, FLOW_MONTHS)
-    ).select(
+    transfers = channel_transfers(t, end_dates, origin_channel)
+    holder = t.holder_transactions.where(F.col("contribution_type").isin("C", "W"))
+    holder = for_each_window(holder, "effective_date", end_dates, FLOW_MONTHS, "h_report_date").select(
+        "h_report_date",
         F.col("policy_id").alias("h_policy_id"), "unit_holder_id", "product_id", "effective_date", "gross_amount"
     )
-    joined = transfers.join(holder, F.col("policy_id") == F.col("h_policy_id"))
+    joined = transfers.join(
+        holder, (F.col("policy_id") == F.col("h_policy_id")) & (F.col(REPORT_DATE) == F.col("h_report_date"))
+    )
     holder_versions = t.warehouse("unit_holder_version").select(
         F.col("parent_id").alias("uh_id"), F.col("id").alias("unit_holder_version_id"),
         F.col("start_date").alias("uh_start"), F.col("end_date").alias("uh_end"),
@@ -134,18 +143,16 @@ def flows_around_transfer(t: Tables, end_date=END_DATE, origin_channel: str = OR
     joined = temporal.point_in_time_join(
         joined, holder_versions, {"unit_holder_id": "uh_id"}, "effective_date", "uh_start", "uh_end", how="left"
     )
-    policy_versions = t.policy_versions.where(
-        F.col("policy_creation_date") >= trailing_window_start(end_date, CREATION_MONTHS)
-    ).select(
+    policy_versions = t.policy_versions.select(
         F.col("policy_id").alias("pv_policy_id"), F.col("id").alias("policy_version_id"), "policy_creation_date",
         F.col("start_date").alias("pv_start"), F.col("end_date").alias("pv_end"),
     )
     joined = temporal.point_in_time_join(
         joined, policy_versions, {"policy_id": "pv_policy_id"}, "effective_date", "pv_start", "pv_end", how="inner"
-    )
+    ).where(F.col("policy_creation_date") >= trailing_window_start(F.col(REPORT_DATE), CREATION_MONTHS))
     before = F.col("effective_date") < F.col("transfer_date")
     return joined.groupBy(
-        "unit_holder_id", "unit_holder_version_id", "product_id", "policy_id", "policy_version_id", "broker_id",
+        REPORT_DATE, "unit_holder_id", "unit_holder_version_id", "product_id", "policy_id", "policy_version_id", "broker_id",
         "consultant_id", "channel", "previous_channel", "policy_creation_date", "transfer_date",
     ).agg(
         F.sum(F.when(before, F.abs("gross_amount")).otherwise(F.lit(0))).alias("flows_prior"),
@@ -153,22 +160,23 @@ def flows_around_transfer(t: Tables, end_date=END_DATE, origin_channel: str = OR
     )
 
 
-def first_withdrawal(t: Tables, end_date=END_DATE) -> DataFrame:
-    """Each policy's earliest withdrawal day in the nine months to ``end_date``: product and signed amount."""
-    withdrawals = t.holder_transactions.where(
-        (F.col("contribution_type") == "W") & in_trailing_months("effective_date", end_date, WITHDRAWAL_MONTHS)
+def first_withdrawal(t: Tables, end_dates: Sequence) -> DataFrame:
+    """Each policy's earliest withdrawal day in the nine months to each report date: product and signed amount."""
+    withdrawals = for_each_window(
+        t.holder_transactions.where(F.col("contribution_type") == "W"), "effective_date", end_dates, WITHDRAWAL_MONTHS,
+        REPORT_DATE,
     )
-    daily = withdrawals.groupBy("policy_id", "product_id", "effective_date").agg(
+    daily = withdrawals.groupBy(REPORT_DATE, "policy_id", "product_id", "effective_date").agg(
         F.sum("gross_amount").alias("amount")
     )
-    first = relational.first_per_key(daily, ["policy_id"], ["effective_date", "product_id"])
-    return first.select("policy_id", "product_id", F.col("effective_date").alias("withdrawal_date"), "amount")
+    first = relational.first_per_key(daily, [REPORT_DATE, "policy_id"], ["effective_date", "product_id"])
+    return first.select(REPORT_DATE, "policy_id", "product_id", F.col("effective_date").alias("withdrawal_date"), "amount")
 
 
-def policy_inflow_mix(t: Tables, end_date=END_DATE) -> DataFrame:
+def policy_inflow_mix(t: Tables, end_dates: Sequence) -> DataFrame:
     """Per policy, twelve-month lump-sum and debit-order inflows and the house and third-party shares."""
     rows = relational.filter_codes(
-        t.holder_transactions.where(in_trailing_months("effective_date", end_date, FLOW_MONTHS)),
+        for_each_window(t.holder_transactions, "effective_date", end_dates, FLOW_MONTHS, REPORT_DATE),
         exclude={"transaction_type": "X"},
     )
     inflow = F.col("transaction_type").isin("LS", "DO")
@@ -177,14 +185,14 @@ def policy_inflow_mix(t: Tables, end_date=END_DATE) -> DataFrame:
     def total(condition):
         return F.coalesce(F.sum(F.when(condition, F.col("gross_amount"))), zero)
 
-    sums = rows.groupBy("policy_id").agg(
+    sums = rows.groupBy(REPORT_DATE, "policy_id").agg(
         total(inflow).alias("total_inflows"),
         total(inflow & (F.col("manco_type") == HOUSE)).alias("mm_flows"),
         total(inflow & (F.col("manco_type") == THIRD_PARTY)).alias("tp_flows"),
     )
     denominator = F.col("total_inflows").cast("double")
     return sums.select(
-        "policy_id", "total_inflows", "mm_flows", "tp_flows",
+        REPORT_DATE, "policy_id", "total_inflows", "mm_flows", "tp_flows",
         F.when(F.col("total_inflows") != 0, F.col("mm_flows").cast("double") / denominator).alias("mm_share"),
         F.when(F.col("total_inflows") != 0, F.col("tp_flows").cast("double") / denominator).alias("tp_share"),
     )
@@ -195,22 +203,24 @@ def _ratio(numerator: str, denominator: str):
     return F.when((num != 0) & (den != 0), num.cast("double") / den.cast("double"))
 
 
-def transfer_flow_allocation(t: Tables, end_date=END_DATE, origin_channel: str = ORIGIN_CHANNEL) -> DataFrame:
+def transfer_flow_allocation(t: Tables, end_dates: Sequence, origin_channel: str = ORIGIN_CHANNEL) -> DataFrame:
     """Prior flows of each transfer allocated by the policy's inflow mix, with withdrawal proportions."""
-    flows = flows_around_transfer(t, end_date, origin_channel)
-    withdrawal = first_withdrawal(t, end_date).select(
-        F.col("policy_id").alias("w_policy_id"), F.col("product_id").alias("w_product_id"), "withdrawal_date",
+    flows = flows_around_transfer(t, end_dates, origin_channel)
+    withdrawal = first_withdrawal(t, end_dates).select(
+        F.col(REPORT_DATE).alias("w_report_date"), F.col("policy_id").alias("w_policy_id"), F.col("product_id").alias("w_product_id"), "withdrawal_date",
         F.col("amount").alias("w_amount"),
     )
-    mix = policy_inflow_mix(t, end_date).withColumnRenamed("policy_id", "m_policy_id")
+    mix = policy_inflow_mix(t, end_dates).withColumnsRenamed({"policy_id": "m_policy_id", REPORT_DATE: "m_report_date"})
     joined = flows.join(
         withdrawal,
-        (F.col("policy_id") == F.col("w_policy_id")) & (F.col("product_id") == F.col("w_product_id")),
+        (F.col("policy_id") == F.col("w_policy_id"))
+        & (F.col("product_id") == F.col("w_product_id"))
+        & (F.col(REPORT_DATE) == F.col("w_report_date")),
         "left",
-    ).join(mix, F.col("policy_id") == F.col("m_policy_id"), "left")
+    ).join(mix, (F.col("policy_id") == F.col("m_policy_id")) & (F.col(REPORT_DATE) == F.col("m_report_date")), "left")
     zero = F.lit(0).cast(MONEY)
     allocated = joined.select(
-        "policy_id", "product_id", "unit_holder_id", "policy_version_id", "transfer_date", "flows_prior",
+        REPORT_DATE, "policy_id", "product_id", "unit_holder_id", "policy_version_id", "transfer_date", "flows_prior",
         "flows_post", "withdrawal_date", "unit_holder_version_id", "broker_id", "consultant_id", "channel",
         "previous_channel", "policy_creation_date",
         F.coalesce("w_amount", zero).alias("withdrawal_amount"),
@@ -234,9 +244,9 @@ ALLOCATION_COLUMNS = (
 )
 
 
-def transfer_specialists(t: Tables, end_date=END_DATE, origin_channel: str = ORIGIN_CHANNEL) -> DataFrame:
+def transfer_specialists(t: Tables, end_dates: Sequence, origin_channel: str = ORIGIN_CHANNEL) -> DataFrame:
     """Investment specialists serving each transfer's consultant on the transfer date."""
-    transfers = channel_transfers(t, end_date, origin_channel).select("policy_id", "transfer_date", "consultant_id")
+    transfers = channel_transfers(t, end_dates, origin_channel).select("policy_id", "transfer_date", "consultant_id")
     specialists = specialists_by_consultant(t).select(
         F.col("consultant_id").alias("s_consultant_id"), "specialist_id", "specialist_channel",
         F.col("start_date").alias("s_start"), F.col("end_date").alias("s_end"),
@@ -260,9 +270,9 @@ REPORT_COLUMNS = (
 )
 
 
-def report(t: Tables, end_date=END_DATE, origin_channel: str = ORIGIN_CHANNEL) -> DataFrame:
-    """The month-end reintermediation report, with specialists and the mart keys of policy, product, holder."""
-    allocation = transfer_flow_allocation(t, end_date, origin_channel)
+def report(t: Tables, end_dates: Sequence, origin_channel: str = ORIGIN_CHANNEL) -> DataFrame:
+    """The reintermediation report of each date, with specialists and the mart keys of policy, product, holder."""
+    allocation = transfer_flow_allocation(t, end_dates, origin_channel)
     specialists = specialists_by_consultant(t).select(
         F.col("consultant_id").alias("s_consultant_id"), F.col("specialist_id").alias("investment_specialist_id"),
         F.col("specialist_channel").alias("channel_split"),
@@ -275,7 +285,7 @@ def report(t: Tables, end_date=END_DATE, origin_channel: str = ORIGIN_CHANNEL) -
         "left",
     )
     shaped = joined.select(
-        as_date(end_date).alias("month_end_date"), "unit_holder_id",
+        REPORT_DATE, "unit_holder_id",
         F.col("unit_holder_version_id").alias("unit_holder_attributes_id"), "product_id", "policy_id",
         F.col("policy_version_id").alias("policy_attributes_id"), "broker_id",
         F.col("consultant_id").alias("broker_consultant_id"), "channel", "previous_channel",
@@ -311,13 +321,13 @@ def broker_channel_history_query(spark: SparkSession, root: str) -> DataFrame:
 def channel_transfers_query(spark: SparkSession, root: str, end_date=END_DATE,
                             origin_channel: str = ORIGIN_CHANNEL) -> DataFrame:
     """Policies moved out of the origin channel in the three months to ``end_date``."""
-    return channel_transfers(Tables(spark, root), end_date, origin_channel)
+    return channel_transfers(Tables(spark, root), [end_date], origin_channel).drop(REPORT_DATE)
 
 
 def flows_around_transfer_query(spark: SparkSession, root: str, end_date=END_DATE,
                                 origin_channel: str = ORIGIN_CHANNEL) -> DataFrame:
     """Flows of each transferred policy before and after the transfer date."""
-    return flows_around_transfer(Tables(spark, root), end_date, origin_channel).select(
+    return flows_around_transfer(Tables(spark, root), [end_date], origin_channel).select(
         "unit_holder_id", "unit_holder_version_id", "product_id", "policy_id", "policy_version_id", "broker_id",
         "consultant_id", "channel", "previous_channel", "policy_creation_date", "transfer_date", "flows_prior",
         "flows_post",
@@ -326,12 +336,12 @@ def flows_around_transfer_query(spark: SparkSession, root: str, end_date=END_DAT
 
 def first_withdrawal_query(spark: SparkSession, root: str, end_date=END_DATE) -> DataFrame:
     """Each policy's first withdrawal in the nine months to ``end_date``."""
-    return first_withdrawal(Tables(spark, root), end_date)
+    return first_withdrawal(Tables(spark, root), [end_date]).drop(REPORT_DATE)
 
 
 def policy_inflow_mix_query(spark: SparkSession, root: str, end_date=END_DATE) -> DataFrame:
     """Per-policy inflows and house/third-party shares over twelve months."""
-    return policy_inflow_mix(Tables(spark, root), end_date)
+    return policy_inflow_mix(Tables(spark, root), [end_date]).drop(REPORT_DATE)
 
 
 def specialist_assignments_by_consultant(spark: SparkSession, root: str) -> DataFrame:
@@ -342,101 +352,80 @@ def specialist_assignments_by_consultant(spark: SparkSession, root: str) -> Data
 def transfer_specialists_query(spark: SparkSession, root: str, end_date=END_DATE,
                                origin_channel: str = ORIGIN_CHANNEL) -> DataFrame:
     """Specialists serving each channel transfer on its transfer date."""
-    return transfer_specialists(Tables(spark, root), end_date, origin_channel)
+    return transfer_specialists(Tables(spark, root), [end_date], origin_channel)
 
 
 def transfer_flow_allocation_query(spark: SparkSession, root: str, end_date=END_DATE,
                                    origin_channel: str = ORIGIN_CHANNEL) -> DataFrame:
     """Prior flows of each transfer allocated to house and third-party managers."""
-    return transfer_flow_allocation(Tables(spark, root), end_date, origin_channel).select(*ALLOCATION_COLUMNS)
+    return transfer_flow_allocation(Tables(spark, root), [end_date], origin_channel).select(*ALLOCATION_COLUMNS)
 
 
 def reintermediation_report(spark: SparkSession, root: str, end_date=END_DATE,
                             origin_channel: str = ORIGIN_CHANNEL) -> DataFrame:
     """The month-end reintermediation report."""
-    return report(Tables(spark, root), end_date, origin_channel)
-
-
-def month_ends(first, last) -> list:
-    """Month ends from the month of ``first`` through the month of ``last``."""
-    import datetime as dt
-
-    first = dt.date.fromisoformat(first) if isinstance(first, str) else first
-    last = dt.date.fromisoformat(last) if isinstance(last, str) else last
-    out = []
-    year, month = first.year, first.month
-    while (year, month) <= (last.year, last.month):
-        nxt = dt.date(year + (month == 12), month % 12 + 1, 1)
-        out.append(nxt - dt.timedelta(days=1))
-        year, month = nxt.year, nxt.month
-    return out
-
-
-def report_months(t: Tables, month_end_dates) -> DataFrame:
-    """The report for several month ends as one DataFrame, one plan per month unioned by name."""
-    frames = [report(t, d) for d in month_end_dates]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
+    return report(Tables(spark, root), [end_date], origin_channel)
 
 
 # ---------------------------------------------------------------------------------------------------
 # Monthly series and the SQL table function
 # ---------------------------------------------------------------------------------------------------
-SERIES_FIRST = "2024-01-31"
-SERIES_LAST = "2024-06-30"
-
-
-def publish_monthly_series(t: Tables, target: str, first=SERIES_FIRST, last=SERIES_LAST) -> list:
-    """Run the report for every month end from ``first`` to ``last`` and replace each month's partition."""
-    from tidemark.sources import sinks
+def month_ends(first, last) -> list[dt.date]:
+    """Month ends from the month of ``first`` through the month of ``last``."""
+    first, last = (dt.date.fromisoformat(d) if isinstance(d, str) else d for d in (first, last))
+    months = range(first.year * 12 + first.month, last.year * 12 + last.month + 1)
+    return [dt.date(m // 12, m % 12 + 1, 1) - dt.timedelta(days=1) for m in months]
 
-    months = month_ends(first, last)
-    for month in months:
-        sinks.publish(report(t, month), target, ["month_end_date"], [{"month_end_date": month}])
-    return months
 
+def flow_months(t: Tables) -> list[dt.date]:
+    """The month ends of all months from the first to the last holder transaction."""
+    first, last = t.holder_transactions.agg(F.min("effective_date"), F.max("effective_date")).first()
+    return month_ends(first, last) if first else []
 
-def read_monthly_series(t: Tables, target: str) -> DataFrame:
-    from tidemark.sources import sinks
 
-    schema = report(t, month_ends(SERIES_LAST, SERIES_LAST)[0]).schema
-    return sinks.read_published(t.spark, target, schema, ["month_end_date"]).select(*REPORT_COLUMNS)
+def stored_reports(spark: SparkSession, root: str, end_dates: Sequence[dt.date]) -> DataFrame:
+    """Compute the reports of all ``end_dates`` in one plan, replace their stored partitions and read all stored ones."""
+    target = job_path(spark, root, "reintermediation_series")
+    reports = report(Tables(spark, root), end_dates)
+    sinks.publish(reports, target, [REPORT_DATE], [{REPORT_DATE: d} for d in end_dates])
+    return sinks.read_published(spark, target, reports.schema, [REPORT_DATE]).select(*REPORT_COLUMNS)
 
 
-def reintermediation_monthly_series(spark: SparkSession, root: str, first=SERIES_FIRST,
-                                    last=SERIES_LAST) -> DataFrame:
-    """The report for every month end of a range, stored one partition per month; reruns replace months."""
-    from tidemark.session import job_path
+def reintermediation_monthly_series(spark: SparkSession, root: str, first=None, last=None) -> DataFrame:
+    """The report for every month end of a range, stored one partition per month; reruns replace months.
 
-    target = job_path(spark, root, "reintermediation_series")
-    publish_monthly_series(Tables(spark, root), target, first, last)
-    return read_monthly_series(Tables(spark, root), target)
+    Without a range, it covers every month that has holder transactions or lies between two that have.
+    """
+    months = month_ends(first, last) if first and last else flow_months(Tables(spark, root))
+    return stored_reports(spark, root, months).where(F.col(REPORT_DATE).isin(months))
 
 
 FUNCTION_NAME = "reintermediation_ids"
 
 
-def register_report_function(spark: SparkSession, root: str, first=SERIES_FIRST, last=SERIES_LAST,
+def register_report_function(spark: SparkSession, root: str, end_dates: Sequence | None = None,
                              name: str = FUNCTION_NAME) -> str:
-    """Make the report callable from SQL as ``name(month_end DATE)``, a table function over the stored series.
+    """Make the reports of ``end_dates`` (by default all month ends of the data) callable from SQL.
 
-    Dashboards pass the month end as a parameter: ``SELECT * FROM reintermediation_ids(DATE'2024-06-30')``.
+    Dashboards pass the date as a parameter: ``SELECT * FROM reintermediation_ids(DATE'2024-06-30')``. A date that
+    was not registered is an error, never an empty report.
     """
-    series = reintermediation_monthly_series(spark, root, first, last)
+    dates = flow_months(Tables(spark, root)) if end_dates is None else end_dates
+    dates = [dt.date.fromisoformat(d) if isinstance(d, str) else d for d in dates]
+    reports = stored_reports(spark, root, dates)
     view = f"{name}_series"
-    series.createOrReplaceTempView(view)
-    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in series.schema.fields)
+    reports.createOrReplaceTempView(view)
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in reports.schema.fields)
+    known = ", ".join(f"DATE'{d}'" for d in dates)
     spark.sql(
         f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(month_end DATE) RETURNS TABLE ({fields}) "
-        f"RETURN SELECT * FROM {view} WHERE month_end_date = month_end"
+        f"RETURN SELECT * FROM {view} WHERE month_end_date = IF(month_end IN ({known}), month_end, "
+        f"CAST(raise_error('no report is registered for this date') AS DATE))"
     )
     return name
 
 
 def reintermediation_sql_function(spark: SparkSession, root: str, end_date=END_DATE) -> DataFrame:
-    """Register the SQL table function and call it for ``end_date`` as a dashboard would."""
-    name = register_report_function(spark, root)
+    """Register the SQL table function for ``end_date``, any day, and call it as a dashboard would."""
+    name = register_report_function(spark, root, [end_date])
     return spark.sql(f"SELECT * FROM {name}(DATE'{end_date}')")
