@@ -39,7 +39,7 @@ def publish(
 
     ``partition_by`` lays out the files; ``replace_by`` (a prefix of it, by default all of it) is the unit a
     run replaces, and every mapping in ``replaces`` names one such unit, so partitions that come out empty
-    are replaced too. Returns the run id.
+    are replaced too. Without partition columns, ``[{}]`` replaces the whole dataset. Returns the run id.
     """
     replace_by = list(replace_by or partition_by)
     run_id = run_id or new_run_id()
@@ -81,19 +81,3 @@ def read_published(
     data = reader.schema(stored).load(f"{target}/data")
     current = data.join(latest, [*replace_by, RUN_ID], "left_semi")
     return current.select(*[f.name for f in schema.fields])
-
-
-def write_csv_day_logs(df: DataFrame, root: str, day_col: str, header: Sequence[str]) -> None:
-    """Append rows to per-day CSV logs with a header line; a day without a log starts a new one."""
-    renamed = df.toDF(*header, day_col) if len(df.columns) == len(header) + 1 else df
-    renamed.write.mode("append").partitionBy(day_col).option("header", "true").csv(root)
-
-
-def read_csv_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV logs with a header under a declared schema; a missing log reads as empty."""
-    try:
-        return spark.read.schema(schema).option("header", "true").csv(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
