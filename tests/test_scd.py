@@ -7,6 +7,8 @@ import pytest
 from tidemark.functions.dates import MAX_DATE, MIN_DATE
 from tidemark.operators import scd
 from tidemark.plans import dimension
+from tidemark.session import job_path
+from tidemark.sources import sinks
 
 D = dt.date
 
@@ -124,3 +126,21 @@ def test_replay_keeps_versions_of_untouched_keys(spark, data_dir, sf):
     assert untouched.exceptAll(final).count() == 0
     # every version the replay creates starts on or after the stored version it splits, and ends no later
     assert final.where("start_date > end_date").count() <= stored.where("start_date > end_date").count()
+
+
+@pytest.mark.parametrize("is_atomic", [False, True])
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_replay_equals_loading_the_whole_dimension_batch_by_batch(spark, data_dir, sf, is_atomic):
+    root = f"{data_dir}/{sf}"
+    result = dimension.fund_dimension_batch_replay(spark, root, is_atomic)
+    expected, stage = (spark.read.parquet(f"{root}/{name}.parquet") for name in ("fund_versions", "fund_staging"))
+    audits = []
+    for batch_id in dimension.batch_order(stage):
+        loaded = dimension.load_batch(expected, stage, batch_id, is_atomic)
+        expected, stage = loaded.dimension, loaded.stage
+        audits += loaded.audit.collect()
+    assert sorted(map(str, result.collect())) == sorted(map(str, expected.select(*dimension.REPLAY_COLUMNS).collect()))
+    for _ in range(2):
+        kept = sinks.read_published(spark, job_path(spark, root, "fund_dimension_replay", "audit"), dimension.AUDIT_SCHEMA, [])
+        assert sorted(map(str, kept.collect())) == sorted(map(str, audits))
+        dimension.fund_dimension_load_audit(spark, root, is_atomic)

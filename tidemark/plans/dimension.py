@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators import scd
-from tidemark.session import new_run_id, work_path
+from tidemark.session import job_path, new_run_id, work_path
+from tidemark.sources import sinks
 from tidemark.sources.tables import Tables
 
-# Audit messages of the two non-clean gate outcomes.
+# Audit messages of the gate outcomes.
+MESSAGE_LOADED = "Load passed"
 MESSAGE_REJECTED = "IsAtomic is true and there are invalid records"
 MESSAGE_PARTIAL = "Load passed but some invalid records"
 # Longest message kept in the audit table.
@@ -100,14 +102,14 @@ def load_batch(
         next_dimension, added, updated = dimension, 0, 0
     else:
         status = scd.STATUS_PARTIAL if invalid else scd.STATUS_LOADED
-        message = MESSAGE_PARTIAL if invalid else None
+        message = MESSAGE_PARTIAL if invalid else MESSAGE_LOADED
         next_dimension = scd.apply_winners(dimension, scd.winners(batch_rows), batch_id)
         next_dimension = _materialise(next_dimension, "dimension", batch_id)
         counts = scd.load_counts(next_dimension, batch_id).first()
         added, updated = counts["added"], counts["updated"]
     audit = spark.createDataFrame(
         [(batch_id, file_name, provider, data_source, target, status, added, updated,
-          message[:MESSAGE_LIMIT] if message else None, archive_file_name)],
+          message[:MESSAGE_LIMIT], archive_file_name)],
         AUDIT_SCHEMA,
     )
     return LoadResult(next_dimension, audit, scd.purge_batch(stage, batch_id), status)
@@ -127,16 +129,31 @@ def batch_order(stage: DataFrame) -> list[str]:
     return [r["batch_id"] for r in rows]
 
 
-def replay_batches(dimension: DataFrame, stage: DataFrame, is_atomic: bool) -> tuple[DataFrame, DataFrame]:
-    """Apply every staged batch in staging order; returns the final dimension and one audit row per batch."""
-    audits = []
-    for batch_id in batch_order(stage):
+def replay_batches(dimension: DataFrame, stage: DataFrame, is_atomic: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Apply every staged batch in staging order; returns the final dimension, one audit row per batch and the rest of the stage.
+
+    Only the funds that some batch stages are rewritten with each batch. All others are set aside, apart from versions
+    that carry the id of a staged batch, which its audit row counts.
+    """
+    order, columns = batch_order(stage), scd.FUND_DIMENSION.dimension_columns()
+    staged = stage.where("is_valid").select("fund_id", F.lit(True).alias("is_staged")).distinct()
+    flagged = dimension.join(staged, "fund_id", "left")
+    replayed = F.col("is_staged").isNotNull() | F.coalesce(F.col("batch_id").isin(order), F.lit(False))
+    untouched, dimension = flagged.where(~replayed).select(*columns), flagged.where(replayed).select(*columns)
+    audit = dimension.sparkSession.createDataFrame([], AUDIT_SCHEMA)
+    for batch_id in order:
         result = load_batch(dimension, stage, batch_id, is_atomic)
         dimension, stage = result.dimension, result.stage
-        audits.append(result.audit)
-    audit = audits[0] if audits else dimension.sparkSession.createDataFrame([], AUDIT_SCHEMA)
-    for a in audits[1:]:
-        audit = audit.unionByName(a)
+        audit = audit.unionByName(result.audit)
+    return dimension.unionByName(untouched), audit, stage
+
+
+def replay_and_store(spark: SparkSession, root: str, is_atomic: bool) -> tuple[DataFrame, DataFrame]:
+    """Replay all batches; store the audit rows and what is left of the stage, each replacing an earlier replay's."""
+    t, target = Tables(spark, root), job_path(spark, root, "fund_dimension_replay")
+    dimension, audit, stage = replay_batches(t.fund_versions, t.fund_staging, is_atomic)
+    sinks.publish(audit, f"{target}/audit", [], [{}])
+    sinks.publish(stage, f"{target}/stage", [], [{}])
     return dimension, audit
 
 
@@ -148,21 +165,18 @@ REPLAY_COLUMNS = (
 
 def fund_dimension_batch_replay(spark: SparkSession, root: str, is_atomic: bool = False) -> DataFrame:
     """The fund dimension after applying every staged batch in staging order."""
-    t = Tables(spark, root)
-    dimension, _ = replay_batches(t.fund_versions, t.fund_staging, is_atomic)
-    return dimension.select(*REPLAY_COLUMNS)
+    return replay_and_store(spark, root, is_atomic)[0].select(*REPLAY_COLUMNS)
 
 
-def fund_dimension_load(spark: SparkSession, root: str, is_atomic: bool = False) -> DataFrame:
-    """The fund dimension after loading the first staged batch, with every dimension column."""
+def fund_dimension_load(spark: SparkSession, root: str, is_atomic: bool = False, batch_id: str | None = None) -> DataFrame:
+    """The fund dimension after loading one staged batch, by default the first, with every dimension column."""
     t = Tables(spark, root)
-    order = batch_order(t.fund_staging)
-    if not order:
+    batch_id = batch_id or next(iter(batch_order(t.fund_staging)), None)
+    if batch_id is None:
         return t.fund_versions
-    return load_batch(t.fund_versions, t.fund_staging, order[0], is_atomic).dimension
+    return load_batch(t.fund_versions, t.fund_staging, batch_id, is_atomic).dimension
 
 
 def fund_dimension_load_audit(spark: SparkSession, root: str, is_atomic: bool = False) -> DataFrame:
     """One audit row per staged batch of a replay: status, rows added and updated, message."""
-    t = Tables(spark, root)
-    return replay_batches(t.fund_versions, t.fund_staging, is_atomic)[1]
+    return replay_and_store(spark, root, is_atomic)[1]

@@ -97,7 +97,7 @@ def reconcile(traces: DataFrame, runs: DataFrame, subjects: DataFrame) -> DataFr
 
     Keys compare null-safely, so missing event times match each other as in a data-frame merge.
     """
-    kept = traces.join(F.broadcast(subjects), "subject", "left_semi")
+    kept = traces.join(subjects, "subject", "left_semi")
     matched = relational.match_with_indicator(
         kept,
         runs.select(F.col("event_time").alias("r_event_time"), F.col("subject").alias("r_subject"), "trigger_time"),

@@ -148,6 +148,137 @@ FROM event_routes
 WHERE kind = 'trigger' AND trigger_type = 'CustomEventsTrigger'
 """
 
+# Dated broker assignments with the consultant, its channel on the first day and the channel before.
+BROKER_CHANNEL_HISTORY = """
+WITH linked AS (
+    SELECT DISTINCT b.policy_id, b.broker_id, c.consultant_id, b.start_date, b.end_date, v.channel
+    FROM policy_brokers b
+    JOIN consultant_brokers c
+      ON c.broker_id = b.broker_id AND c.back_relation ILIKE '%Broker Consultant%'
+     AND b.start_date BETWEEN c.start_date AND c.end_date
+    LEFT JOIN entity_registry v
+      ON v.source = 'warehouse' AND v.entity = 'consultant' AND v.parent_id = c.consultant_id
+     AND b.start_date BETWEEN v.start_date AND v.end_date
+    WHERE b.policy_id IN (SELECT id FROM entity_registry WHERE source = 'warehouse' AND entity = 'policy')
+      AND b.broker_id IN (SELECT id FROM entity_registry WHERE source = 'warehouse' AND entity = 'broker')
+)
+SELECT *, LAG(channel) OVER (
+    PARTITION BY policy_id ORDER BY start_date, consultant_id, channel NULLS FIRST, broker_id, end_date
+) AS previous_channel
+FROM linked
+"""
+
+# Policies moved out of the direct channel in the three months to 2024-06-30.
+CHANNEL_TRANSFERS = f"""
+SELECT policy_id, broker_id, consultant_id, start_date AS transfer_date, channel, previous_channel
+FROM ({BROKER_CHANNEL_HISTORY})
+WHERE previous_channel = 'DIRECT' AND channel <> 'DIRECT'
+  AND start_date BETWEEN CAST(DATE '2024-06-30' - INTERVAL 3 MONTH AS DATE) + 1 AND DATE '2024-06-30'
+"""
+
+# Absolute flows of each moved policy in the twelve months to 2024-06-30, before and after the move.
+FLOWS_AROUND_TRANSFER = f"""
+SELECT h.unit_holder_id, u.id AS unit_holder_version_id, h.product_id, t.policy_id, p.id AS policy_version_id,
+       t.broker_id, t.consultant_id, t.channel, t.previous_channel, p.policy_creation_date, t.transfer_date,
+       COALESCE(SUM(ABS(h.gross_amount)) FILTER (WHERE h.effective_date < t.transfer_date), 0)::DECIMAL(28,2) AS flows_prior,
+       COALESCE(SUM(ABS(h.gross_amount)) FILTER (WHERE h.effective_date >= t.transfer_date), 0)::DECIMAL(28,2) AS flows_post
+FROM ({CHANNEL_TRANSFERS}) t
+JOIN holder_transactions h
+  ON h.policy_id = t.policy_id AND h.contribution_type IN ('C', 'W')
+ AND h.effective_date BETWEEN CAST(DATE '2024-06-30' - INTERVAL 12 MONTH AS DATE) + 1 AND DATE '2024-06-30'
+JOIN policy_versions p
+  ON p.policy_id = t.policy_id AND h.effective_date BETWEEN p.start_date AND p.end_date
+ AND p.policy_creation_date > CAST(DATE '2024-06-30' - INTERVAL 6 MONTH AS DATE)
+LEFT JOIN entity_registry u
+  ON u.source = 'warehouse' AND u.entity = 'unit_holder_version' AND u.parent_id = h.unit_holder_id
+ AND h.effective_date BETWEEN u.start_date AND u.end_date
+GROUP BY ALL
+"""
+
+# Flows before each move, allocated to house and third-party managers by the policy's inflows.
+TRANSFER_FLOW_ALLOCATION = f"""
+WITH joined AS (
+    SELECT f.policy_id, f.product_id, f.unit_holder_id, f.policy_version_id, f.transfer_date, f.flows_prior, f.flows_post,
+           w.withdrawal_date, COALESCE(w.amount, 0)::DECIMAL(28,2) AS withdrawal_amount,
+           COALESCE(m.total_inflows, 0)::DECIMAL(28,2) AS total_inflows, COALESCE(m.mm_flows, 0)::DECIMAL(28,2) AS mm_flows,
+           COALESCE(m.tp_flows, 0)::DECIMAL(28,2) AS tp_flows, COALESCE(m.mm_share, 0) AS mm_share, COALESCE(m.tp_share, 0) AS tp_share
+    FROM ({FLOWS_AROUND_TRANSFER}) f
+    LEFT JOIN ({FIRST_WITHDRAWAL}) w ON w.policy_id = f.policy_id AND w.product_id = f.product_id
+    LEFT JOIN ({POLICY_INFLOW_MIX}) m ON m.policy_id = f.policy_id
+)
+SELECT policy_id, product_id, unit_holder_id, policy_version_id, transfer_date, flows_prior, flows_post, withdrawal_date,
+       withdrawal_amount,
+       NULLIF(withdrawal_amount, 0)::DOUBLE / NULLIF(flows_prior, 0)::DOUBLE AS proportion_prior,
+       NULLIF(withdrawal_amount, 0)::DOUBLE / NULLIF(flows_post, 0)::DOUBLE AS proportion_post,
+       total_inflows, mm_flows, tp_flows, mm_share, tp_share,
+       mm_share * flows_prior::DOUBLE AS final_mm, tp_share * flows_prior::DOUBLE AS final_tp
+FROM joined
+WHERE mm_share * flows_prior::DOUBLE > 0 OR tp_share * flows_prior::DOUBLE > 0
+"""
+
+# Investment specialists of each consultant, dated by its relations with known brokers.
+SPECIALIST_ASSIGNMENTS_BY_CONSULTANT = """
+SELECT DISTINCT c.consultant_id, u.id AS specialist_id, l.channel AS specialist_channel, c.start_date, c.end_date
+FROM entity_registry u
+JOIN entity_registry l ON l.source = 'warehouse' AND l.entity = 'consultant_user' AND l.id = u.id
+JOIN consultant_brokers c ON c.consultant_id = l.parent_id AND c.back_relation ILIKE '%Broker Consultant%'
+JOIN entity_registry b ON b.source = 'warehouse' AND b.entity = 'broker' AND b.id = c.broker_id
+WHERE u.source = 'warehouse' AND u.entity = 'user' AND u.role = 'Investment Specialist'
+"""
+
+# Transactions in the mart's keys; those without a mart policy, product or fund drop out.
+TRANSACTIONS_IN_MART_KEYS = f"""
+WITH keys AS (SELECT * FROM ({MART_KEY_MAP}) WHERE mart_id IS NOT NULL)
+SELECT p.mart_id AS mart_policy_id, r.mart_id AS mart_product_id, f.mart_id AS mart_fund_id, u.mart_id AS mart_unit_holder_id,
+       t.price_date, t.policy_transaction_number, t.transaction_reference_number, t.gross_amount, t.net_amount,
+       t.transaction_sub_type_code
+FROM fund_transactions t
+JOIN keys p ON p.entity = 'policy' AND p.warehouse_id = t.policy_id
+JOIN keys r ON r.entity = 'product' AND r.warehouse_id = t.product_id
+JOIN keys f ON f.entity = 'fund' AND f.warehouse_id = t.fund_id
+LEFT JOIN keys u ON u.entity = 'unit_holder' AND u.warehouse_id = t.unit_holder_id
+"""
+
+# Transactions whose fund or policy has no version, or that are priced before their policy began.
+FACT_ORPHAN_AUDIT = """
+WITH created AS (SELECT policy_id, MIN(policy_creation_date) AS first_day FROM policy_versions GROUP BY policy_id), found AS (
+    SELECT 'fund_without_version' AS issue, fund_id AS id, price_date FROM fund_transactions t
+    WHERE fund_id IS NOT NULL AND NOT EXISTS (FROM fund_versions v WHERE v.fund_id = t.fund_id)
+    UNION ALL
+    SELECT 'policy_without_version', policy_id, price_date FROM fund_transactions t
+    WHERE policy_id IS NOT NULL AND NOT EXISTS (FROM policy_versions v WHERE v.policy_id = t.policy_id)
+    UNION ALL
+    SELECT 'priced_before_creation', policy_id, price_date FROM fund_transactions JOIN created USING (policy_id)
+    WHERE price_date < first_day
+)
+SELECT issue, id, COUNT(*) AS rows, MIN(price_date) AS first_date, MAX(price_date) AS last_date FROM found GROUP BY issue, id
+"""
+
+# Distinct switch legs without an opposite leg of the same policy, transaction number and amount.
+UNPAIRED_SWITCH_LEGS = """
+WITH legs AS (
+    SELECT DISTINCT * FROM fund_transactions
+    WHERE transaction_sub_type_code = '40A' AND group_name = 'Switches' AND net_amount <> 0
+)
+SELECT policy_id, policy_transaction_number, fund_id, price_date, transaction_reference_number, net_amount,
+       CASE WHEN net_amount > 0 THEN 'in' ELSE 'out' END AS side
+FROM legs l
+WHERE NOT EXISTS (
+    FROM legs o WHERE o.policy_id = l.policy_id AND o.policy_transaction_number = l.policy_transaction_number
+                  AND o.net_amount = -l.net_amount
+)
+"""
+
+# The current state of every pipeline run.
+RUN_STATUS = """
+SELECT run_id, MAX(pipeline_name) AS pipeline_name,
+       ARG_MAX_NULL(status, (time_generated, CASE status WHEN 'Failed' THEN 4 WHEN 'Succeeded' THEN 3 WHEN 'InProgress' THEN 2 ELSE 1 END)) AS status,
+       MAX(time_generated) AS status_time,
+       MIN(time_generated) FILTER (WHERE status = 'Queued') AS queued_at,
+       MIN(time_generated) FILTER (WHERE status IN ('Succeeded', 'Failed')) AS finished_at
+FROM monitor_logs WHERE log_type = 'SynapsePipelineRuns' GROUP BY run_id
+"""
+
 QUERIES: dict[str, str] = {
     "staging_winners": STAGING_WINNERS,
     "trigger_subject_catalog": TRIGGER_SUBJECT_CATALOG,
@@ -161,4 +292,14 @@ QUERIES: dict[str, str] = {
     "policy_inflow_mix": POLICY_INFLOW_MIX,
     "policy_portfolio_codes": POLICY_PORTFOLIO_CODES,
     "transaction_fund_attributes": TRANSACTION_FUND_ATTRIBUTES,
+    "broker_channel_history": BROKER_CHANNEL_HISTORY,
+    "channel_transfers": CHANNEL_TRANSFERS,
+    "flows_around_transfer": FLOWS_AROUND_TRANSFER,
+    "transfer_flow_allocation": TRANSFER_FLOW_ALLOCATION,
+    "specialist_assignments_by_consultant": SPECIALIST_ASSIGNMENTS_BY_CONSULTANT,
+    "transactions_in_mart_keys": TRANSACTIONS_IN_MART_KEYS,
+    "fact_orphan_audit": FACT_ORPHAN_AUDIT,
+    "unpaired_switch_legs": UNPAIRED_SWITCH_LEGS,
+    "run_status_latest": RUN_STATUS,
+    "run_status_snapshot": RUN_STATUS,
 }

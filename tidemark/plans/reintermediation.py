@@ -151,12 +151,13 @@ def flows_around_transfer(t: Tables, end_dates: Sequence, origin_channel: str =
         joined, policy_versions, {"policy_id": "pv_policy_id"}, "effective_date", "pv_start", "pv_end", how="inner"
     ).where(F.col("policy_creation_date") >= trailing_window_start(F.col(REPORT_DATE), CREATION_MONTHS))
     before = F.col("effective_date") < F.col("transfer_date")
+    amount = F.coalesce(F.abs("gross_amount"), F.lit(0))
     return joined.groupBy(
         REPORT_DATE, "unit_holder_id", "unit_holder_version_id", "product_id", "policy_id", "policy_version_id", "broker_id",
         "consultant_id", "channel", "previous_channel", "policy_creation_date", "transfer_date",
     ).agg(
-        F.sum(F.when(before, F.abs("gross_amount")).otherwise(F.lit(0))).alias("flows_prior"),
-        F.sum(F.when(~before, F.abs("gross_amount")).otherwise(F.lit(0))).alias("flows_post"),
+        F.sum(F.when(before, amount).otherwise(F.lit(0))).alias("flows_prior"),
+        F.sum(F.when(~before, amount).otherwise(F.lit(0))).alias("flows_post"),
     )
 
 

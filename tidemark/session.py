@@ -14,13 +14,14 @@ from pyspark.sql import SparkSession
 
 # Settings a job of this package expects: adaptive execution re-plans joins and partition counts from
 # runtime sizes, splits skewed join partitions, and all times are read and written in UTC. Batches for Python
-# stay small enough for rows with long texts.
+# stay small enough for rows with long texts. Streams keep their state on disk, not in the executors' memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
