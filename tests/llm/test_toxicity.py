@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.llm import toxicity
@@ -28,3 +29,10 @@ def test_held_out_texts_are_graded(spark):
     assert by_words == sorted(by_words) and by_words[0] < 0.2 and by_words[3] > 1.5
     none = toxicity.learn(docs, labels.limit(0))
     assert not docs.select(toxicity.severity(F.col("text"), none).alias("s")).where("s.toxic").count()
+
+
+def test_cutoff_separates_what_can_be_separated():
+    chances, toxic = np.array([0.1, 0.4, 0.02, 0.1, 0.3]), np.array([False, True, False, False, True])
+    assert toxicity.best_cutoff(chances, toxic) == pytest.approx(0.2)
+    # Equal chances can't be cut apart.
+    assert toxicity.best_cutoff(np.full(3, 0.3), np.array([True, False, False])) == pytest.approx(0.15)

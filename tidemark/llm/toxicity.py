@@ -24,10 +24,11 @@ MAX_WORDS = 2_000
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """Weights of words, and the rising thresholds between the grades."""
+    """Weights of words, the rising thresholds between the grades, and the probability of a grade above 0 that counts as toxic."""
 
     weights: dict[bytes, float]
     thresholds: tuple[float, ...]
+    cutoff: float = 0.5
 
     def above(self, words: set[bytes]) -> list[float]:
         """The probability of a grade above each threshold."""
@@ -35,7 +36,7 @@ class SeverityModel:
         return [1 / (1 + np.exp(np.clip(t - score, -30, 30))) for t in self.thresholds]
 
 
-def fit_ordinal(features: list[list[int]], grades: np.ndarray, n_features: int, steps: int = 400, ridge: float = 1e-3) -> tuple[np.ndarray, np.ndarray]:
+def fit_ordinal(features: list[list[int]], grades: np.ndarray, n_features: int, steps: int = 400, ridge: float = 1e-4) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds of the cumulative-link model, by gradient steps of adaptive size (Adam).
 
     The first threshold and the logarithms of the gaps to the next are fitted, so the thresholds stay in order.
@@ -86,6 +87,16 @@ def severity_grades(toxic: np.ndarray, marked: np.ndarray, grades: int = GRADES)
     return np.where(toxic, 1 + np.searchsorted(cuts, marked, side="left"), 0)
 
 
+def best_cutoff(chances: np.ndarray, toxic: np.ndarray) -> float:
+    """The cutoff that finds toxic texts with the best F1 score, halfway between the chances on both sides of it."""
+    order = np.argsort(-chances, kind="stable")
+    chances, found = chances[order], np.cumsum(toxic[order])
+    f1 = 2 * found / (np.arange(1, len(found) + 1) + found[-1])
+    below = np.append(chances[1:], 0.0)
+    best = int(np.argmax(np.where(chances > below, f1, 0)))
+    return float((chances[best] + below[best]) / 2)
+
+
 def learn(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS, max_words: int = MAX_WORDS, id_column: str = "doc_id", text_column: str = "text") -> SeverityModel:
     """Fit on at most ``sample_texts`` labelled texts, drawn evenly by id, with at most ``max_words`` words.
 
@@ -108,7 +119,9 @@ def learn(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS,
     marks = np.array([z > 0 for z in telling.values()])
     grades = severity_grades(toxic, np.array([marks[f].sum() if f else 0 for f in found]))
     weights, thresholds = fit_ordinal(found, grades, len(numbers))
-    return SeverityModel({w: float(weights[i]) for w, i in numbers.items()}, tuple(map(float, thresholds)))
+    scores = np.array([weights[f].sum() if f else 0.0 for f in found])
+    cutoff = best_cutoff(1 / (1 + np.exp(np.clip(thresholds[0] - scores, -30, 30))), toxic)
+    return SeverityModel({w: float(weights[i]) for w, i in numbers.items()}, tuple(map(float, thresholds)), cutoff)
 
 
 def _numbers(numbers: dict[bytes, int]):
@@ -119,12 +132,12 @@ def _numbers(numbers: dict[bytes, int]):
 
 
 def severity(text: Column, model: SeverityModel) -> Column:
-    """A struct of the expected grade ``severity``, the most probable ``grade`` and ``toxic``, true if a grade above 0 is likelier than not."""
+    """A struct of the expected grade ``severity``, the most probable ``grade`` and ``toxic``, true if the probability of a grade above 0 passes the model's cutoff."""
 
     def judge(text: bytes) -> dict:
         above = model.above(set(alnum_words(text)))
         shares = -np.diff([1.0, *above, 0.0])
-        return {"severity": float(sum(above)), "grade": int(np.argmax(shares)), "toxic": bool(above[0] > 0.5)}
+        return {"severity": float(sum(above)), "grade": int(np.argmax(shares)), "toxic": bool(above[0] > model.cutoff)}
 
     return per_text(judge, T.StructType([T.StructField("severity", T.DoubleType()), T.StructField("grade", T.IntegerType()), T.StructField("toxic", T.BooleanType())]))(text)
 
