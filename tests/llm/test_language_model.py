@@ -34,3 +34,16 @@ def test_scores(spark):
         assert sum(r.score for r in held_out) > 0.85 * sum(r.base_score for r in held_out)
     assert language_model.score_texts(docs.limit(0), F.lit(True)).count() == 0
     assert language_model.score_texts(docs, F.lit(True), max_filter_bytes=100).count() == len(texts)
+
+
+def once_seen():
+    """Training texts whose pairs are mostly seen once, the same texts again, and their words in another order; all made up for the test."""
+    rng = random.Random(5)
+    texts = [" ".join(rng.sample([f"w{i}" for i in range(400)], 40)) for _ in range(60)]
+    return texts + texts + [" ".join(rng.sample(t.split(), 40)) for t in texts]
+
+
+def test_pairs_seen_once_count(spark):
+    docs = spark.createDataFrame(list(enumerate(once_seen())), "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in language_model.score_texts(docs, F.col("doc_id") < 60).collect()}
+    assert all(scores[i + 60] > scores[i + 120] + 5 for i in range(60))

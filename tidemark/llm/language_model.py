@@ -120,13 +120,13 @@ def fit(counts: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES, frequent_wo
     words = {r.level: r for r in histogram if r["size"] == 1}
     top = max([r.level for r in histogram], default=0)
     lowest = 1
-    while bloom.size_in_bytes(sum(r.grams * r.level for r in histogram if r.level >= lowest and (r["size"] == 1 or r.level > 1))) > max_filter_bytes:
+    while bloom.size_in_bytes(sum(r.grams * r.level for r in histogram if r.level >= lowest)) > max_filter_bytes:
         lowest += 1
     means = {size: np.zeros(top + 1) for size in (1, 2)}
     for r in histogram:
         means[r["size"]][r.level] = r.n / r.grams
-    held = counts.where((level >= lowest) & ((F.col("size") == 1) | (F.col("n") > 1)))
-    n_keys = sum(r.grams * r.level for r in histogram if r.level >= lowest and (r["size"] == 1 or r.level > 1))
+    held = counts.where(level >= lowest)
+    n_keys = sum(r.grams * r.level for r in histogram if r.level >= lowest)
 
     def keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in bloom.gathered(batches):
@@ -146,7 +146,7 @@ def score_texts(docs: DataFrame, trains: Column, max_filter_bytes: int = MAX_FIL
     sum of log10 of exact word probabilities with one added) and ``score`` (of the model). A null text is its end alone.
     """
     context = docs.sparkSession.sparkContext
-    counted = stored(count_grams(docs.where(trains).select(text_column)).where("size = 1 OR n > 1"), "gram-counts")
+    counted = stored(count_grams(docs.where(trains).select(text_column)), "gram-counts")
     model, least = fit(counted, max_filter_bytes, frequent_words)
     words = counted.where("size = 1")
     top = words.where(F.col("n") >= least).select("gram", "n").toArrow()
