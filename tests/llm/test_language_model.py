@@ -47,3 +47,9 @@ def test_pairs_seen_once_count(spark):
     docs = spark.createDataFrame(list(enumerate(once_seen())), "doc_id long, text string")
     scores = {r.doc_id: r.score for r in language_model.score_texts(docs, F.col("doc_id") < 60).collect()}
     assert all(scores[i + 60] > scores[i + 120] + 5 for i in range(60))
+
+
+def test_scores_are_the_same_however_the_filter_is_cut(spark):
+    docs = spark.createDataFrame(list(enumerate(once_seen())), "doc_id long, text string")
+    whole, cut = ({r.doc_id: r.score for r in language_model.score_texts(docs, F.col("doc_id") < 60, max_filter_bytes=n).collect()} for n in (1 << 26, 5000))
+    assert whole == cut

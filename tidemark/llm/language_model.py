@@ -5,9 +5,9 @@ n-gram of level q is put into the filter q times, once for each level up to its
 probing 1, 2, .. until the filter says no. A level stands for the mean count of its n-grams, so the word
 probabilities still sum to one.
 
-The filter is bounded: if the corpus holds more n-grams than fit, those of the lowest levels are left out, and the
-model falls back to shorter n-grams for them. Exact word counts, which the base score needs, don't depend on it: the
-most frequent words are broadcast, up to a fixed number, and the others are joined.
+The filter grows with the corpus and holds every n-gram. It is cut into parts of bounded size; a worker holds one part
+at a time and looks up the n-grams that belong to it. Exact word counts, which the base score needs, don't depend on
+it: the most frequent words are broadcast, up to a fixed number, and the others are joined.
 """
 
 from __future__ import annotations
@@ -17,24 +17,36 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from xxhash import xxh64_intdigest
 
 from tidemark.llm import bloom
 from tidemark.llm.common import stored, table
 
-MAX_FILTER_BYTES = 1 << 27
+# The most that a worker holds of the filter at a time.
+MAX_FILTER_BYTES = 1 << 26
 FREQUENT_WORDS = 1 << 20
 PAIR_WEIGHT = 0.4
 _COUNTED_TOKENS = 1 << 22
+# N-grams are dealt to buckets by the first bits of their hashes, and each bucket has a bit array of its own.
+_BUCKET_BITS = 12
 # Words have even hashes and pairs odd ones, so both are counted under one key. No word holds white space, so this
 # is never a word's hash.
 _EVEN = np.int64(-2)
 END = np.uint64(xxh64_intdigest(b"\n", 42)).astype(np.int64) & _EVEN
 
+COUNTED = T.StructType([
+    T.StructField("size", T.IntegerType()),
+    T.StructField("gram", T.LongType()),
+    T.StructField("level", T.IntegerType()),
+    T.StructField("grams", T.LongType()),
+    T.StructField("n", T.LongType()),
+    T.StructField("bits", T.BinaryType()),
+])
 SCORED = T.StructType([
     T.StructField("n_tokens", T.LongType()),
     T.StructField("n_known", T.LongType()),
@@ -60,7 +72,11 @@ def pairs(words: np.ndarray) -> np.ndarray:
 
 
 def count_grams(texts: DataFrame) -> DataFrame:
-    """(size, gram, n) over the one column of texts: words have size 1 and pairs size 2."""
+    """Counts of all words and pairs in the one column of texts, and the filter's bits.
+
+    Rows of size 1 are words: (gram, level, grams = 1, n). Rows of size 2 sum up pairs of a level: (level, grams, n).
+    Rows of size 0 are buckets of the filter: (gram = number of the bucket, bits).
+    """
 
     def counts(held: list[np.ndarray]) -> pa.RecordBatch:
         grams, n = np.unique(np.concatenate(held), return_counts=True)
@@ -80,63 +96,144 @@ def count_grams(texts: DataFrame) -> DataFrame:
             yield counts(held)
             yield counts([pairs(w) for w in held])
 
+    arrow_schema = to_arrow_schema(COUNTED)
+
+    def rows(size: int, **columns: object) -> pa.RecordBatch:
+        n = len(next(iter(columns.values())))
+        given = {"size": np.full(n, size)} | columns
+        return pa.RecordBatch.from_arrays([pa.array(given[f.name]).cast(f.type) if f.name in given else pa.nulls(n, f.type) for f in arrow_schema], schema=arrow_schema)
+
+    def summed(gram: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
+        order = np.argsort(gram.view(np.uint64))
+        starts = np.flatnonzero(np.append(True, np.diff(gram[order]) != 0))
+        gram, n = gram[order][starts], np.add.reduceat(n[order], starts)
+        level, word = np.frexp(n)[1].astype(np.int64), gram & 1 == 0
+        yield rows(1, gram=gram[word], level=level[word], grams=np.ones(word.sum(), np.int64), n=n[word])
+        found, at = np.unique(level[~word], return_inverse=True)
+        yield rows(2, level=found, grams=np.bincount(at, minlength=len(found)), n=np.bincount(at, n[~word], len(found)).astype(np.int64))
+        numbers, bits = GramFilter.build(gram, level)
+        yield rows(0, gram=numbers, bits=bits)
+
+    def whole_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gram, n = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for piece in bloom.gathered(batches):
+            gram, n = np.append(gram, piece.column(0).to_numpy()), np.append(n, piece.column(1).to_numpy())
+            last = np.searchsorted(_buckets(gram), _buckets(gram[-1:])[0])
+            if last:
+                yield from summed(gram[:last], n[:last])
+                gram, n = gram[last:], n[last:]
+        if len(gram):
+            yield from summed(gram, n)
+
+    bucket = F.shiftrightunsigned("gram", 64 - _BUCKET_BITS)
     found = texts.select(F.col(texts.columns[0]).cast("binary")).mapInArrow(run, "gram long, n long")
-    return found.groupBy("gram").agg(F.sum("n").alias("n")).select((F.col("gram").bitwiseAND(1) + 1).alias("size"), "gram", "n")
+    return found.repartition(bucket).sortWithinPartitions(bucket).mapInArrow(whole_buckets, COUNTED)
+
+
+def _buckets(grams: np.ndarray) -> np.ndarray:
+    return (grams.view(np.uint64) >> np.uint64(64 - _BUCKET_BITS)).astype(np.int64)
+
+
+def _probes(grams: np.ndarray, level: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first position and the step of the probes for n-grams at a level, before they are fitted to a bucket."""
+    x = bloom.mixed(bloom.mixed(grams, level), 1).view(np.uint64)
+    return x >> np.uint64(1), x >> np.uint64(33) | np.uint64(1)
+
 
+class GramFilter:
+    """The bit arrays of consecutive buckets, each as long as its n-grams need."""
 
-def _level_keys(grams: np.ndarray, size: int | np.ndarray, level: int | np.ndarray) -> np.ndarray:
-    return bloom.mixed(grams, 100 * size + level)
+    PROBES = round(0.69 * bloom.BITS_PER_KEY)
+
+    def __init__(self, first: int, bits: list[bytes]):
+        sizes = np.array([len(b) for b in bits], np.int64) * 8
+        self.first, self.sizes, self.starts = first, sizes.astype(np.uint64), np.cumsum(sizes) - sizes
+        self.bits = np.frombuffer(b"".join(bits), np.uint8)
+
+    @staticmethod
+    def build(grams: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+        """Numbers and bits of the buckets of distinct ``grams``, which are in the order of their buckets."""
+        numbers, firsts, at = np.unique(_buckets(grams), return_index=True, return_inverse=True)
+        sizes = np.add.reduceat(levels, firsts) * bloom.BITS_PER_KEY // 8 + 8
+        ends = np.cumsum(sizes)
+        marks = np.zeros(ends[-1] * 8, bool)
+        starts, n_bits = ((ends - sizes) * 8)[at], (sizes * 8)[at].astype(np.uint64)
+        for level in range(1, levels.max() + 1):
+            live = levels >= level
+            position, step = _probes(grams[live], level)
+            for i in range(GramFilter.PROBES):
+                marks[starts[live] + ((position + np.uint64(i) * step) % n_bits[live]).astype(np.int64)] = True
+        packed = np.packbits(marks, bitorder="little")
+        return numbers, [packed[end - size : end].tobytes() for end, size in zip(ends, sizes)]
+
+    def contains(self, grams: np.ndarray, level: int) -> np.ndarray:
+        bucket, live = _buckets(grams) - self.first, np.arange(len(grams))
+        (at, step), starts, sizes = _probes(grams, level), self.starts[bucket], self.sizes[bucket]
+        for _ in range(self.PROBES):
+            bit = starts + (at % sizes).astype(np.int64)
+            held = self.bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1
+            at, step, starts, sizes, live = (at + step)[held], step[held], starts[held], sizes[held], live[held]
+        found = np.zeros(len(grams), bool)
+        found[live] = True
+        return found
 
 
 class GramModel:
     """Smoothed probabilities: a fixed weight on the pair, the rest on the word with one added to its count."""
 
-    def __init__(self, grams: bloom.BloomFilter, means: dict[int, np.ndarray], n_tokens: int, n_words: int):
-        self.grams, self.means, self.n_tokens, self.n_words = grams, means, n_tokens, n_words
-
-    def counts(self, grams: np.ndarray, size: int) -> np.ndarray:
-        """Estimated counts of distinct n-grams, read back level by level."""
-        levels, live = np.zeros(len(grams), np.int64), np.arange(len(grams))
-        for level in range(1, len(self.means[size])):
-            live = live[self.grams.contains(_level_keys(grams[live], size, level))]
-            if not len(live):
-                break
-            levels[live] = level
-        return self.means[size][levels]
+    def __init__(self, parts: list[tuple[int, Broadcast]], means: np.ndarray, n_tokens: int, n_words: int):
+        self.parts, self.means, self.n_tokens, self.n_words = parts, means, n_tokens, n_words
+
+    def counts(self, grams: np.ndarray) -> np.ndarray:
+        """Estimated counts of n-grams, read back level by level from one part of the filter after the other."""
+        levels = np.zeros(len(grams), np.int64)
+        owner = np.searchsorted([first for first, _ in self.parts], _buckets(grams), "right") - 1
+        for number, (_, part) in enumerate(self.parts):
+            live = np.flatnonzero(owner == number)
+            for level in range(1, self.means.shape[1]):
+                if not len(live):
+                    break
+                live = live[part.value.contains(grams[live], level)]
+                levels[live] = level
+            if len(self.parts) > 1:
+                # A broadcast keeps its value once read; without it, the next use reads the worker's file again.
+                vars(part).pop("_value", None)
+        return self.means[grams & 1, levels]
 
     def log10(self, distinct: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The logarithm of the probability of each token ``distinct[places]`` after the one before."""
-        alone = self.counts(distinct, 1)[places]
-        before = np.append(self.counts(np.array([END]), 1), alone[:-1])
         grams, at = np.unique(pairs(distinct[places]), return_inverse=True)
-        paired = np.minimum(self.counts(grams, 2)[at] / np.maximum(before, 1), 1)
+        end, words, paired = np.split(self.counts(np.concatenate([[END], distinct, grams])), [1, 1 + len(distinct)])
+        alone = words[places]
+        before = np.append(end, alone[:-1])
+        paired = np.minimum(paired[at] / np.maximum(before, 1), 1)
         return np.log10(PAIR_WEIGHT * paired + (1 - PAIR_WEIGHT) * (alone + 1) / (self.n_tokens + self.n_words + 1))
 
 
+def filter_parts(counts: DataFrame, max_filter_bytes: int) -> list[tuple[int, Broadcast]]:
+    """The filter in parts of at most ``max_filter_bytes``, or of one bucket, each with the number of its first bucket."""
+    context = counts.sparkSession.sparkContext
+    parts, first, held, n_bytes = [], 0, [], 0
+    for number, bits in counts.where("size = 0").select("gram", "bits").orderBy("gram").toLocalIterator():
+        if held and n_bytes + len(bits) > max_filter_bytes:
+            parts.append((first, context.broadcast(GramFilter(first, held))))
+            first, held, n_bytes = first + len(held), [], 0
+        held += [bytes(8)] * (number - first - len(held)) + [bytes(bits)]
+        n_bytes += len(bits)
+    held += [bytes(8)] * ((1 << _BUCKET_BITS) - first - len(held))
+    return [*parts, (first, context.broadcast(GramFilter(first, held)))]
+
+
 def fit(counts: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES, frequent_words: int = FREQUENT_WORDS) -> tuple[GramModel, int]:
-    """The model of stored counts (size, gram, n), and the least count of a word that is among the frequent ones."""
-    level = F.length(F.bin("n"))
-    histogram = counts.groupBy("size", level.alias("level")).agg(F.count("*").alias("grams"), F.sum("n").alias("n")).collect()
-    words = {r.level: r for r in histogram if r["size"] == 1}
+    """The model of stored counts, and the least count of a word that is among the frequent ones."""
+    histogram = counts.where("size > 0").groupBy("size", "level").agg(F.sum("grams").alias("grams"), F.sum("n").alias("n")).collect()
+    words = [r for r in histogram if r["size"] == 1]
     top = max([r.level for r in histogram], default=0)
-    lowest = 1
-    while bloom.size_in_bytes(sum(r.grams * r.level for r in histogram if r.level >= lowest)) > max_filter_bytes:
-        lowest += 1
-    means = {size: np.zeros(top + 1) for size in (1, 2)}
+    means = np.zeros((2, top + 1))
     for r in histogram:
-        means[r["size"]][r.level] = r.n / r.grams
-    held = counts.where(level >= lowest)
-    n_keys = sum(r.grams * r.level for r in histogram if r.level >= lowest)
-
-    def keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in bloom.gathered(batches):
-            size, gram, most = (piece.column(i).to_numpy().astype(np.int64) for i in range(3))
-            levels = np.arange(1, most.sum() + 1) - np.repeat(np.cumsum(most) - most, most)
-            yield pa.RecordBatch.from_arrays([pa.array(_level_keys(np.repeat(gram, most), np.repeat(size, most), levels))], ["key"])
-
-    filter_ = bloom.build(held.select("size", "gram", level.alias("level")).mapInArrow(keys, "key long"), n_keys)
-    frequent = next((k for k in range(1, top + 2) if sum(r.grams for r in words.values() if r.level >= k) <= frequent_words))
-    return GramModel(filter_, means, sum(r.n for r in words.values()), sum(r.grams for r in words.values())), 2 ** (frequent - 1)
+        means[r["size"] - 1, r.level] = r.n / r.grams
+    frequent = next(k for k in range(1, top + 2) if sum(r.grams for r in words if r.level >= k) <= frequent_words)
+    return GramModel(filter_parts(counts, max_filter_bytes), means, sum(r.n for r in words), sum(r.grams for r in words)), 2 ** (frequent - 1)
 
 
 def score_texts(docs: DataFrame, trains: Column, max_filter_bytes: int = MAX_FILTER_BYTES, frequent_words: int = FREQUENT_WORDS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -151,13 +248,13 @@ def score_texts(docs: DataFrame, trains: Column, max_filter_bytes: int = MAX_FIL
     words = counted.where("size = 1")
     top = words.where(F.col("n") >= least).select("gram", "n").toArrow()
     order = np.argsort(top["gram"].to_numpy())
-    shared = context.broadcast((model, top["gram"].to_numpy()[order], top["n"].to_numpy()[order]))
+    shared = context.broadcast((top["gram"].to_numpy()[order], top["n"].to_numpy()[order]))
     arrow_type = to_arrow_type(SCORED)
 
     def score(texts: pa.Array) -> pa.Array:
         if not len(texts):
             return pa.array([], arrow_type)
-        model, grams, n = shared.value
+        grams, n = shared.value
         words, lengths = tokens(t.as_py() or b"" for t in texts)
         starts = np.cumsum(lengths) - lengths
         distinct, places = np.unique(words, return_inverse=True)
