@@ -13,6 +13,13 @@ CASES = {
     "<ol start=3><li>x</li><li>y</li></ol>": "3. x\n4. y",
     "<table><caption>T</caption><tr><th>Name<th>N<tr><td>long name<td>1<tr><td>b<td>22</table>end": "T\nName       N\nlong name  1\nb          22\n\nend",
     "<table><tr><td>a<table><tr><td>in<td>ner</table><td>b</table>": "a in ner  b",
+    "<table><colgroup><col><col><tr><td>a<td>b<tr><td>c</table>": "a  b\nc",
+    "<table><colgroup><col><thead><tr><th>h<tbody><tr><td>a</table>": "h\na",
+    "<table><tbody><td>a<td>b</tbody><td>c</table>": "a  b\nc",
+    "<table><tr><td>a<tbody><tr><td>b</table>": "a\nb",
+    "<table><tr><form><td>a<td>b</form><tr><td>c</table>": "a  b\nc",
+    "<table><tbody>one<tr>two<b>three</b><td>a</table>": "onetwothree\na",
+    "<table><tr hidden>no<td>no<tr><span>x<td>a</table>": "x\na",
     "<pre>a  b\n  c</pre>": "a  b\n  c",
     "a &lt;b&gt; &amp; &eacute; <!-- no --> 1 < 2": "a <b> & é 1 < 2",
     "<p>x</div></p></b>y": "x\n\ny",

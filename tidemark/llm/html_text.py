@@ -39,6 +39,14 @@ IMPLIED_ENDS = {
 # Where a search for an open element stops, so that a stray end tag in a cell can't end what is around its table.
 SCOPES = {"table", "td", "th"}
 ROW_PARTS = {"td", "th", "tr", "thead", "tbody", "tfoot", "caption"}
+SECTIONS = {"thead", "tbody", "tfoot"}
+# In a table, a start tag of these ends all that is open below the nearest of the given elements.
+TABLE_PLACES = {
+    "td": {"tr", "table"} | SECTIONS,
+    "th": {"tr", "table"} | SECTIONS,
+    "tr": {"table"} | SECTIONS,
+    **dict.fromkeys([*SECTIONS, "caption", "colgroup"], {"table"}),
+}
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>"']|"[^"]*"|'[^']*')*+)>""", re.S)
 _ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 _HIDDEN_STYLE = re.compile(r"(?:^|[;\s])(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.I)
@@ -74,6 +82,11 @@ def parse(page: str) -> Element:
             if open_[i].name in within:
                 return
 
+    def put(element: Element) -> None:
+        open_[-1].children.append(element)
+        open_.append(element)
+        n_open[element.name] += 1
+
     while tag := _TAG.search(page, at):
         if tag.start() > at:
             open_[-1].children.append(unescape(page[at : tag.start()]))
@@ -85,18 +98,24 @@ def parse(page: str) -> Element:
             continue
         if name in BLOCKS:
             close({"p"}, SCOPES | {"button"})
-        if name in IMPLIED_ENDS:
+        if name in TABLE_PLACES and n_open["table"]:
+            while open_[-1].name not in TABLE_PLACES[name]:
+                n_open[open_.pop().name] -= 1
+            if name in ("td", "th") and open_[-1].name != "tr":
+                put(Element("tr"))
+        elif name in IMPLIED_ENDS:
             close(*IMPLIED_ENDS[name])
         if open_[-1].name == "head" and name not in VOID | UNSEEN:
             close({"head"}, set())
         element = Element(name, tag[3])
+        if name not in VOID | RAW and not (name == "form" and open_[-1].name in {"table", "tr"} | SECTIONS):
+            put(element)
+            continue
+        # A form between the parts of a table holds none of them.
         open_[-1].children.append(element)
         if name in RAW:
             end = re.compile(f"</{name}[\\s/>]", re.I).search(page, at)
             at = page.find(">", end.start()) + 1 or len(page) if end else len(page)
-        elif name not in VOID:
-            open_.append(element)
-            n_open[name] += 1
     open_[-1].children.append(unescape(page[at:]))
     return root
 
@@ -140,6 +159,18 @@ def _rows(table_: Element) -> list[list[Element]]:
     return rows
 
 
+def _outside_cells(table_: Element) -> list[Element | str]:
+    """Captions, and whatever else in a table is in none of its cells."""
+    found, todo = [], [table_]
+    while todo:
+        node = todo.pop()
+        if node is table_ or isinstance(node, Element) and node.name in {"tr", "colgroup"} | SECTIONS:
+            todo += [] if node.hidden else reversed(node.children)
+        elif isinstance(node, str) or node.name not in ("td", "th"):
+            found.append(node)
+    return found
+
+
 def render(root: Element) -> list[str]:
     """Lines of visible text. Elements are visited with a stack, so depth has no limit; tables are laid out inside first."""
     tables, todo = [], [root]
@@ -202,9 +233,8 @@ def _lines(top: Element, grids: dict[int, list[str]]) -> list[str]:
         pre += name == "pre" and node is not top
         if id(node) in grids and node is not top:
             # Captions and stray text of a table come before its rows.
-            inside = [c for c in node.children if isinstance(c, str) or c.name not in ("tr", "thead", "tbody", "tfoot", "colgroup")]
             todo.append((_Rows(grids[id(node)]), False))
-            todo += [(c, False) for c in reversed(inside)]
+            todo += [(c, False) for c in reversed(_outside_cells(node))]
         elif isinstance(node, _Rows):
             out.end_line()
             for row in node.rows:
