@@ -20,6 +20,15 @@ CASES = {
     "<table><tr><form><td>a<td>b</form><tr><td>c</table>": "a  b\nc",
     "<table><tbody>one<tr>two<b>three</b><td>a</table>": "onetwothree\na",
     "<table><tr hidden>no<td>no<tr><span>x<td>a</table>": "x\na",
+    "<head><title>t</title><body>plain": "plain",
+    "<head><meta charset=x>plain<b>bold</b>": "plainbold",
+    "<head>\n<title>t</title>\n<style>p{}</style></head><body>x": "x",
+    "a<textarea>b &amp; <i></textarea>c": "a b & <i> c",
+    "<select><option>a<option selected>b<option>c</select>d": "b d",
+    "<select><option disabled>a<optgroup><option>b<option>c</select>d": "b d",
+    "<select multiple><option>a<option>b</select>": "a b",
+    "<math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>no</annotation></math>": "x=2",
+    "<svg>no<title>no</title><defs/><g><path d=''/><text>one</text><text>two</text></g></svg>end": "one two end",
     "<pre>a  b\n  c</pre>": "a  b\n  c",
     "a &lt;b&gt; &amp; &eacute; <!-- no --> 1 < 2": "a <b> & é 1 < 2",
     "<p>x</div></p></b>y": "x\n\ny",

@@ -20,7 +20,8 @@ from tidemark.llm.common import per_text, table
 
 # Elements without content, elements whose text is never shown, and elements that stand on their own lines.
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-UNSEEN = set("script style head title template noscript iframe object svg math datalist select textarea audio video canvas".split())
+UNSEEN = set("script style head title template noscript iframe object datalist audio video canvas".split())
+UNSEEN |= set("desc metadata defs symbol annotation annotation-xml".split())  # in drawings and formulas
 RAW = set("script style title textarea iframe noscript".split())
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl pre blockquote table figure".split())
 BLOCKS = SPACED | set("html body div section article header footer nav main aside address form fieldset figcaption li dt dd hr tr details summary legend caption".split())
@@ -35,7 +36,11 @@ IMPLIED_ENDS = {
     "tbody": ({"thead", "tbody", "tfoot", "caption"}, {"table"}),
     "tfoot": ({"thead", "tbody", "tfoot", "caption"}, {"table"}),
     "option": ({"option"}, {"select"}),
+    "optgroup": ({"optgroup", "option"}, {"select"}),
 }
+# Elements set apart from the words around them, and parts of a drawing whose own text is not drawn.
+APART = {"td", "th", "select", "option", "textarea", "text"}
+DRAWN = {"svg", "g"}
 # Where a search for an open element stops, so that a stray end tag in a cell can't end what is around its table.
 SCOPES = {"table", "td", "th"}
 ROW_PARTS = {"td", "th", "tr", "thead", "tbody", "tfoot", "caption"}
@@ -56,13 +61,15 @@ _SPACE = re.compile("[ \t\n\r\f]+")
 class Element:
     """An element of the tree; its children are elements and strings."""
 
-    __slots__ = ("name", "hidden", "start", "children")
+    __slots__ = ("name", "hidden", "start", "children", "given")
 
     def __init__(self, name: str, attributes: str = ""):
         self.name, self.hidden, self.start, self.children = name, name in UNSEEN, 1, []
+        self.given = {}
         if attributes.strip(" /"):
             found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)}
             self.hidden |= "hidden" in found or bool(_HIDDEN_STYLE.search(unescape(found.get("style", ""))))
+            self.given = found if name in ("select", "option") else {}
             self.start = int(found["start"]) if re.fullmatch("-?[0-9]{1,9}", found.get("start", "")) else 1
 
 
@@ -82,6 +89,12 @@ def parse(page: str) -> Element:
             if open_[i].name in within:
                 return
 
+    def add_text(text: str) -> None:
+        if open_[-1].name == "head" and text.strip():
+            close({"head"}, set())
+        if open_[-1].name not in DRAWN:
+            open_[-1].children.append(unescape(text))
+
     def put(element: Element) -> None:
         open_[-1].children.append(element)
         open_.append(element)
@@ -89,8 +102,10 @@ def parse(page: str) -> Element:
 
     while tag := _TAG.search(page, at):
         if tag.start() > at:
-            open_[-1].children.append(unescape(page[at : tag.start()]))
+            add_text(page[at : tag.start()])
         at, name = tag.end(), (tag[2] or "").lower()
+        if name == "body" and not tag[1]:
+            close({"head"}, set())
         if not name or name in ("html", "body"):
             continue
         if tag[1]:
@@ -108,6 +123,8 @@ def parse(page: str) -> Element:
         if open_[-1].name == "head" and name not in VOID | UNSEEN:
             close({"head"}, set())
         element = Element(name, tag[3])
+        if tag[3].endswith("/") and (n_open["svg"] or n_open["math"] or name in ("svg", "math")):
+            continue
         if name not in VOID | RAW and not (name == "form" and open_[-1].name in {"table", "tr"} | SECTIONS):
             put(element)
             continue
@@ -115,8 +132,10 @@ def parse(page: str) -> Element:
         open_[-1].children.append(element)
         if name in RAW:
             end = re.compile(f"</{name}[\\s/>]", re.I).search(page, at)
+            if name == "textarea":
+                element.children.append(unescape(page[at : end.start() if end else len(page)]))
             at = page.find(">", end.start()) + 1 or len(page) if end else len(page)
-    open_[-1].children.append(unescape(page[at:]))
+    add_text(page[at:])
     return root
 
 
@@ -159,6 +178,19 @@ def _rows(table_: Element) -> list[list[Element]]:
     return rows
 
 
+def _shown_options(select: Element) -> list[Element]:
+    """All options of a list box; of a menu the chosen one, or else the first that can be chosen."""
+    options, todo = [], [select]
+    while todo:
+        element = todo.pop()
+        options += [element] if element.name == "option" else []
+        todo += [c for c in reversed(element.children) if isinstance(c, Element) and not c.hidden]
+    if "multiple" in select.given or re.fullmatch("0*([2-9]|[1-9][0-9]+)", select.given.get("size", "")):
+        return options
+    chosen = [o for o in options if "selected" in o.given]
+    return chosen[-1:] or [o for o in options if "disabled" not in o.given][:1]
+
+
 def _outside_cells(table_: Element) -> list[Element | str]:
     """Captions, and whatever else in a table is in none of its cells."""
     found, todo = [], [table_]
@@ -228,7 +260,7 @@ def _lines(top: Element, grids: dict[int, list[str]]) -> list[str]:
             out.line = "  " * max(len(lists) - 1, 0) + (f"{number}. " if number is not None else "- ")
             if number is not None:
                 lists[-1] += 1
-        elif name in ("td", "th") and node is not top:
+        elif name in APART and node is not top:
             out.space = True
         pre += name == "pre" and node is not top
         if id(node) in grids and node is not top:
@@ -241,7 +273,8 @@ def _lines(top: Element, grids: dict[int, list[str]]) -> list[str]:
                 out.line = row
                 out.end_line()
         else:
-            todo += [(c, False) for c in reversed(node.children)]
+            todo += [(" ", False)] if name in APART and node is not top else []
+            todo += [(c, False) for c in reversed(_shown_options(node) if name == "select" else node.children)]
     return out.result()
 
 
