@@ -1,6 +1,6 @@
 """The report for several dates in one plan, its stored series and the SQL table function against single reports."""
 
-import pytest
+import re
 
 from tidemark.plans import reintermediation
 
@@ -9,18 +9,34 @@ def rows(df):
     return sorted(map(str, df.collect()))
 
 
-def test_series_and_function_equal_single_reports(spark, data_dir):
+def test_series_equals_single_reports(spark, data_dir):
     root = f"{data_dir}/sf0.01"
-    dates = ["2024-05-31", "2024-06-15", "2024-06-30"]
+    dates = ["2024-05-31", "2024-06-30"]
     single = {d: rows(reintermediation.reintermediation_report(spark, root, d)) for d in dates}
     assert all(single.values())
-    assert rows(reintermediation.reintermediation_sql_function(spark, root, "2024-06-15")) == single["2024-06-15"]
     for _ in range(2):
         series = reintermediation.reintermediation_monthly_series(spark, root)
-        for d in ("2024-05-31", "2024-06-30"):
+        for d in dates:
             assert rows(series.where(f"month_end_date = DATE'{d}'")) == single[d]
-    name = reintermediation.register_report_function(spark, root, dates)
-    for d in dates:
-        assert rows(spark.sql(f"SELECT * FROM {name}(DATE'{d}')")) == single[d]
-    with pytest.raises(Exception, match="no report is registered"):
-        spark.sql(f"SELECT * FROM {name}(DATE'2024-06-14')").collect()
+
+
+def test_sql_function_computes_the_report_of_its_argument(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    name = reintermediation.register_report_function(spark, root)
+    single = {d: rows(reintermediation.reintermediation_report(spark, root, d)) for d in ("2024-05-31", "2024-06-15")}
+    assert all(single.values())
+    for day, report in single.items():
+        assert rows(spark.sql(f"SELECT * FROM {name}(DATE'{day}')")) == report
+    assert rows(reintermediation.reintermediation_sql_function(spark, root, "2024-06-15")) == single["2024-06-15"]
+    for day in ("DATE'1999-12-31'", "DATE'2031-01-31'", "CAST(NULL AS DATE)"):
+        assert spark.sql(f"SELECT * FROM {name}({day})").isEmpty()
+    both = spark.sql(f"SELECT f.* FROM VALUES (DATE'2024-05-31'), (DATE'2024-06-15') AS asked(day), LATERAL {name}(asked.day) AS f")
+    assert rows(both) == sorted(single["2024-05-31"] + single["2024-06-15"])
+
+
+def test_sql_function_reads_the_list_of_days_for_its_argument_only(spark, data_dir):
+    name = reintermediation.register_report_function(spark, f"{data_dir}/sf0.01")
+    plan = spark.sql(f"SELECT * FROM {name}(DATE'2024-06-15')")._jdf.queryExecution().optimizedPlan()
+    tree = re.sub(r"\n[\s:]*\+- ", "\n", plan.treeString())
+    days = re.findall(r"(.*)\nRange", tree)
+    assert len(days) == 4 and all(line.lstrip(" :+-").startswith("Filter") and "2024-06-15" in line for line in days)

@@ -47,11 +47,15 @@ def in_trailing_months(col: Column | str, end, months: int, upper: bool = True)
     return (lower & (col <= as_date(end))) if upper else lower
 
 
-def for_each_window(rows: DataFrame, col: str, ends: Sequence, months: int, name: str) -> DataFrame:
+def for_each_window(rows: DataFrame, col: str, ends: Sequence | DataFrame, months: int, name: str) -> DataFrame:
     """Each row once for every date of ``ends`` whose trailing window holds ``col``; the date becomes column ``name``.
 
-    ``ends`` are dates or ISO texts. The range of all windows is also a plain filter, which reaches the scan.
+    ``ends`` are dates or ISO texts; then the range of all windows is also a plain filter, which reaches the scan. They may
+    also be a table with one date column, small enough to broadcast: a later filter on ``name`` then reaches that table, and
+    only the dates it leaves are computed.
     """
+    if isinstance(ends, DataFrame):
+        return rows.join(ends.toDF(name), in_trailing_months(col, F.col(name), months))
     ends = sorted({dt.date.fromisoformat(e) if isinstance(e, str) else e for e in ends})
     if ends:
         rows = rows.where((F.col(col) >= trailing_window_start(ends[0], months)) & (F.col(col) <= as_date(ends[-1])))

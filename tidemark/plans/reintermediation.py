@@ -404,29 +404,35 @@ def reintermediation_monthly_series(spark: SparkSession, root: str, first=None,
 FUNCTION_NAME = "reintermediation_ids"
 
 
-def register_report_function(spark: SparkSession, root: str, end_dates: Sequence | None = None,
-                             name: str = FUNCTION_NAME) -> str:
-    """Make the reports of ``end_dates`` (by default all month ends of the data) callable from SQL.
+def reportable_days(t: Tables) -> DataFrame:
+    """All days on which a report can have rows: from the first holder transaction to a flow window past the last."""
+    span = t.holder_transactions.agg(F.min("effective_date").alias("first"), F.max("effective_date").alias("last")).first()
+    if span["first"] is None:
+        return t.spark.range(0).select(F.lit(None).cast("date").alias("day"))
+    days = (span["last"] - span["first"]).days + 31 * FLOW_MONTHS
+    return t.spark.range(days + 1).select(F.date_add(F.lit(span["first"]), F.col("id").cast("int")).alias("day"))
 
-    Dashboards pass the date as a parameter: ``SELECT * FROM reintermediation_ids(DATE'2024-06-30')``. A date that
-    was not registered is an error, never an empty report.
+
+def register_report_function(spark: SparkSession, root: str, name: str = FUNCTION_NAME) -> str:
+    """Make the report callable from SQL with its date as an argument, and return the function's name.
+
+    Dashboards call ``SELECT * FROM reintermediation_ids(DATE'2024-06-30')``. The report is computed when the function is
+    called, for the date it is given, from the tables as they are then. Behind it stands a view of the reports of every day;
+    the argument is a filter that Spark moves down to the list of days, so no other day is computed.
     """
-    dates = flow_months(Tables(spark, root)) if end_dates is None else end_dates
-    dates = [dt.date.fromisoformat(d) if isinstance(d, str) else d for d in dates]
-    reports = stored_reports(spark, root, dates)
-    view = f"{name}_series"
+    t = Tables(spark, root)
+    reports = report(t, reportable_days(t))
+    view = f"{name}_by_day"
     reports.createOrReplaceTempView(view)
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in reports.schema.fields)
-    known = ", ".join(f"DATE'{d}'" for d in dates)
     spark.sql(
         f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(month_end DATE) RETURNS TABLE ({fields}) "
-        f"RETURN SELECT * FROM {view} WHERE month_end_date = IF(month_end IN ({known}), month_end, "
-        f"CAST(raise_error('no report is registered for this date') AS DATE))"
+        f"RETURN SELECT * FROM {view} WHERE month_end_date = month_end"
     )
     return name
 
 
 def reintermediation_sql_function(spark: SparkSession, root: str, end_date=END_DATE) -> DataFrame:
-    """Register the SQL table function for ``end_date``, any day, and call it as a dashboard would."""
-    name = register_report_function(spark, root, [end_date])
+    """Register the SQL table function and call it for ``end_date`` as a dashboard would."""
+    name = register_report_function(spark, root)
     return spark.sql(f"SELECT * FROM {name}(DATE'{end_date}')")
