@@ -7,7 +7,10 @@ import json
 import pandas as pd
 import pytest
 
+from pyspark.sql import functions as F
+
 from tidemark.plans import events, runs
+from tidemark.sources.tables import Tables
 
 
 def _status(body: bytes):
@@ -66,6 +69,38 @@ def test_queue_telemetry_brute_force(spark, data_dir):
         assert msg.running == active.run_id.nunique(), msg.message_id
 
 
+def test_daily_report_is_sorted_and_keeps_unreadable_traces(spark, tmp_path):
+    # Log rows made up for the test; one trace is cut off, and one event has a subject that CSV must quote.
+    at = dt.datetime(2024, 6, 15, 12)
+    odd = ' a, "b"\nc '
+    logs, subjects = [], ["s", odd]
+    for i in range(300):
+        event = {"eventType": "t", "eventTime": None if i == 7 else f"{(i * 37) % 300:03}", "subject": subjects[i == 5]}
+        logs.append((at, "AppTraces", f"Triggering new event: {event}", None, None))
+        if i % 3 == 0:
+            payload = json.dumps({"TriggerTime": f"run {i}", "EventPayload": json.dumps(event)})
+            logs.append((at, "SynapseIntegrationTriggerRuns", None, "CustomEventsTrigger", payload))
+    logs.append((at, "AppTraces", "Triggering new event: {'eventType': 'cut", None, None))
+    spark.createDataFrame(logs, "time_generated timestamp, log_type string, message string, trigger_type string, parameters string").withColumn(
+        "trigger_name", F.lit("x")).write.parquet(f"{tmp_path}/monitor_logs.parquet")
+    routes = [("trigger", "CustomEventsTrigger", s, None) for s in subjects]
+    spark.createDataFrame(routes, "kind string, trigger_type string, subject_begins_with string, subject_ends_with string").write.parquet(
+        f"{tmp_path}/event_routes.parquet")
+    target = f"{tmp_path}/report"
+    for _ in range(2):
+        events.write_reconciliation(Tables(spark, str(tmp_path)), target)
+    report = events.read_reconciliation(spark, target).collect()
+    assert len(report) == 300 and sum(r.passed for r in report) == 100
+    assert {r.subject for r in report} == set(subjects) and sum(r.event_time is None for r in report) == 1
+    for run in (tmp_path / "report" / "report" / "data").glob("day=*/*/"):
+        lines = "".join(f.read_text().partition("\n")[2] for f in sorted(run.glob("*.csv"))).splitlines()
+        times = [line[:3] for line in lines if line[:3].isdigit()]
+        assert len(times) == 299 and times == sorted(times)
+        assert all(f.read_text().startswith("event_time,event_type,subject,trigger_time,passed\n") for f in run.glob("*.csv"))
+    assert [r.message for r in events.read_unreadable_traces(spark, target).collect()] == ["Triggering new event: {'eventType': 'cut"]
+    assert [r.unreadable_traces for r in events.read_reconciliation_summary(spark, target).collect()] == [1]
+
+
 def test_reconciliation_publishes_and_replaces_the_day(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     first = events.event_trigger_reconciliation(spark, root)

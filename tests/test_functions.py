@@ -57,8 +57,7 @@ def test_python_literal_constants_only_outside_strings(spark):
     from pyspark.sql.types import _parse_datatype_string
 
     df = spark.createDataFrame([(lit,)], "s string")
-    parsed = js.parse_object(js.python_literal_as_json(F.col("s")), _parse_datatype_string(f"struct<{schema}>"),
-                             lenient=True)
+    parsed = js.parse_object(js.python_literal_as_json(F.col("s")), _parse_datatype_string(f"struct<{schema}>"))
     row = df.select(parsed.alias("p")).first()["p"]
     assert row is not None
     assert row["a"] is None and row["b"] == "None of True" and row["c"] == "true"

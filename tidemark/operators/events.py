@@ -75,8 +75,8 @@ def trigger_subjects(routes: DataFrame) -> DataFrame:
 def trigger_runs(logs: DataFrame) -> DataFrame:
     """Custom-event trigger runs with the event each received; unreadable JSON gives NULL fields."""
     runs = logs.where((F.col("log_type") == TRIGGER_RUNS) & (F.col("trigger_type") == CUSTOM_EVENTS_TRIGGER))
-    params = F.from_json("parameters", TRIGGER_PARAMETERS, js.STRICT)
-    payload = F.from_json(params["EventPayload"], EVENT_FIELDS, js.STRICT)
+    params = js.parse_object(F.col("parameters"), TRIGGER_PARAMETERS)
+    payload = js.parse_object(params["EventPayload"], EVENT_FIELDS)
     return runs.select(
         "time_generated", "trigger_name",
         params["TriggerTime"].alias("trigger_time"),
@@ -89,15 +89,15 @@ def trigger_runs(logs: DataFrame) -> DataFrame:
 def published_traces(logs: DataFrame) -> DataFrame:
     """Router traces of published events, read from the Python literal printed after the prefix."""
     traces = logs.where((F.col("log_type") == TRACES) & starts_with_ignore_case("message", PUBLISH_PREFIX))
-    literal = js.from_first_brace(F.col("message"))
-    parsed = js.parse_object(js.python_literal_as_json(literal), EVENT_FIELDS, lenient=True)
-    readable = js.is_readable(parsed)
-    fields = F.when(readable, parsed)
-    return traces.select(
+    literal = js.python_literal_as_json(js.from_first_brace(F.col("message")))
+    # Each step is a projection of its own, so that no text is rewritten or parsed twice.
+    event = traces.select("time_generated", "message", literal.alias("json")).withColumn("event", js.parse_object(F.col("json"), EVENT_FIELDS))
+    return event.select(
         "time_generated",
-        readable.alias("readable"),
-        fields["eventTime"].alias("event_time"),
-        fields["eventType"].alias("event_type"),
-        fields["subject"].alias("subject"),
-        F.get_json_object(fields["data"], "$.source_file_name").alias("source_file_name"),
+        js.is_readable(F.col("event")).alias("readable"),
+        F.col("event.eventTime").alias("event_time"),
+        F.col("event.eventType").alias("event_type"),
+        F.col("event.subject").alias("subject"),
+        F.get_json_object("event.data", "$.source_file_name").alias("source_file_name"),
+        "message",
     )

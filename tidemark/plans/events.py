@@ -8,14 +8,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.dates import as_timestamp, event_instant, seconds_between
 from tidemark.operators import events as ev
 from tidemark.operators import relational
-from tidemark.session import job_path
+from tidemark.session import job_path, new_run_id
 from tidemark.sources import sinks
 from tidemark.sources.tables import Tables
 
@@ -84,7 +84,7 @@ def trigger_run_events(spark: SparkSession, root: str) -> DataFrame:
 
 def published_trace_events(spark: SparkSession, root: str) -> DataFrame:
     """Events the router logged as published, read from each trace's printed event."""
-    return ev.published_traces(Tables(spark, root).monitor_logs)
+    return ev.published_traces(Tables(spark, root).monitor_logs).drop("message")
 
 
 def in_lookback(col: str, as_of, lookback: dt.timedelta = LOOKBACK):
@@ -113,7 +113,7 @@ def reconciliation_report(t: Tables, as_of=AS_OF) -> tuple[DataFrame, DataFrame]
     traces = ev.published_traces(logs)
     runs = ev.trigger_runs(logs)
     report = reconcile(traces.where(F.col("readable")), runs, ev.trigger_subjects(t.event_routes))
-    return report, traces.where(~F.col("readable")).select("time_generated")
+    return report, traces.where(~F.col("readable")).select("time_generated", "message")
 
 
 REPORT_SCHEMA = T.StructType([
@@ -126,29 +126,45 @@ REPORT_SCHEMA = T.StructType([
 ])
 
 
-def write_reconciliation(t: Tables, target: str, as_of=AS_OF) -> dict:
-    """Write the report under the ``as_of`` day (a rerun of the day replaces it) and keep unreadable traces.
+DAY = T.StructField("day", T.DateType())
+UNREADABLE_SCHEMA = T.StructType([T.StructField("time_generated", T.TimestampType()), T.StructField("message", T.StringType()), DAY])
+SUMMARY_SCHEMA = T.StructType([T.StructField("unreadable_traces", T.LongType()), DAY])
 
-    Returns the run id and the number of unreadable traces.
+
+def write_reconciliation(t: Tables, target: str, as_of=AS_OF) -> None:
+    """Write what belongs to the ``as_of`` day, replacing an earlier run of it, all committed at once.
+
+    The report is CSV in order of event time. Unreadable traces are kept apart with their messages, and so is their number.
     """
-    day = _as_datetime(as_of).date()
-    report, unreadable = reconciliation_report(t, as_of)
-    dated = report.withColumn("day", F.lit(day))
-    run_id = sinks.publish(dated, f"{target}/report", ["day"], [{"day": day}])
-    rejects = unreadable.withColumn("day", F.lit(day))
-    sinks.publish(rejects, f"{target}/unreadable", ["day"], [{"day": day}], run_id=run_id)
-    return {"run_id": run_id, "unreadable": rejects.count()}
+    day, run_id = _as_datetime(as_of).date(), new_run_id()
+    report, unreadable = (part.withColumn("day", F.lit(day)) for part in reconciliation_report(t, as_of))
+    sinks.write_run(report, f"{target}/report", ["day"], run_id, fmt="csv", options=sinks.CSV, sort_by=["event_time"])
+    counted = Observation()
+    sinks.write_run(unreadable.observe(counted, F.count(F.lit(1)).alias("n")), f"{target}/unreadable", ["day"], run_id)
+    summary = t.spark.createDataFrame([(counted.get["n"], day)], SUMMARY_SCHEMA)
+    sinks.write_run(summary, f"{target}/summary", ["day"], run_id)
+    sinks.commit(t.spark, target, [DAY], [{"day": day}], run_id)
 
 
 def read_reconciliation(spark: SparkSession, target: str, as_of=AS_OF) -> DataFrame:
-    day = _as_datetime(as_of).date()
-    report = sinks.read_published(spark, f"{target}/report", REPORT_SCHEMA, ["day"])
-    return report.where(F.col("day") == F.lit(day)).drop("day")
+    """The stored report of the ``as_of`` day."""
+    report = sinks.read_published(spark, f"{target}/report", REPORT_SCHEMA, ["day"], fmt="csv", options=sinks.CSV, committed_in=target)
+    return report.where(F.col("day") == F.lit(_as_datetime(as_of).date())).drop("day")
+
+
+def read_unreadable_traces(spark: SparkSession, target: str) -> DataFrame:
+    """The traces of all stored days that could not be read: time_generated, message, day."""
+    return sinks.read_published(spark, f"{target}/unreadable", UNREADABLE_SCHEMA, ["day"], committed_in=target)
+
+
+def read_reconciliation_summary(spark: SparkSession, target: str) -> DataFrame:
+    """The number of unreadable traces of each stored day."""
+    return sinks.read_published(spark, f"{target}/summary", SUMMARY_SCHEMA, ["day"], committed_in=target)
 
 
 def event_trigger_reconciliation(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Run the daily reconciliation job into the shared folder and return the published day's report."""
-    target = job_path(spark, root, "event_trigger_reconciliation")
+    target = job_path(spark, root, "event_trigger_report")
     write_reconciliation(Tables(spark, root), target, as_of)
     return read_reconciliation(spark, target, as_of)
 

@@ -24,6 +24,37 @@ from tidemark.session import new_run_id
 
 RUN_ID = "publish_run"
 
+# Files with a header line that give back every text as it was: quotes doubled, spaces and line ends kept.
+CSV = {"header": "true", "escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def write_run(
+    df: DataFrame,
+    target: str,
+    partition_by: Sequence[str],
+    run_id: str,
+    fmt: str = "parquet",
+    options: Mapping[str, str] | None = None,
+    sort_by: Sequence[str] = (),
+) -> None:
+    """Write ``df`` as the files of one run, which no reader sees before ``commit``.
+
+    With ``sort_by``, the rows of a partition are in that order across its files, read by name.
+    """
+    rows = df.withColumn(RUN_ID, F.lit(run_id))
+    if sort_by:
+        rows = rows.orderBy(*partition_by, RUN_ID, *sort_by)
+    writer = rows.write.mode("append").partitionBy(*partition_by, RUN_ID)
+    writer.format(fmt).options(**(options or {})).save(f"{target}/data")
+
+
+def commit(spark: SparkSession, target: str, keys: Sequence[T.StructField], replaces: Sequence[Mapping[str, object]], run_id: str) -> None:
+    """Make a run the current one of every unit in ``replaces``, all at once."""
+    now = dt.datetime.now(dt.timezone.utc)
+    schema = T.StructType([*keys, T.StructField(RUN_ID, T.StringType()), T.StructField("committed_at", T.TimestampType())])
+    rows = [(*[unit[k.name] for k in keys], run_id, now) for unit in replaces]
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{target}/_commits")
+
 
 def publish(
     df: DataFrame,
@@ -34,26 +65,18 @@ def publish(
     fmt: str = "parquet",
     options: Mapping[str, str] | None = None,
     run_id: str | None = None,
+    sort_by: Sequence[str] = (),
 ) -> str:
     """Write ``df`` as a new run of ``target`` and commit it for the partitions listed in ``replaces``.
 
     ``partition_by`` lays out the files; ``replace_by`` (a prefix of it, by default all of it) is the unit a
     run replaces, and every mapping in ``replaces`` names one such unit, so partitions that come out empty
-    are replaced too. Without partition columns, ``[{}]`` replaces the whole dataset. Returns the run id.
+    are replaced too. Without partition columns, ``[{}]`` replaces the whole dataset. ``sort_by`` orders the stored
+    rows of each partition. Returns the run id.
     """
-    replace_by = list(replace_by or partition_by)
     run_id = run_id or new_run_id()
-    writer = df.withColumn(RUN_ID, F.lit(run_id)).write.mode("append").partitionBy(*partition_by, RUN_ID)
-    writer.format(fmt).options(**(options or {})).save(f"{target}/data")
-    commits = df.sparkSession.createDataFrame(
-        [(*[unit[c] for c in replace_by], run_id, dt.datetime.now(dt.timezone.utc)) for unit in replaces],
-        T.StructType([
-            *[T.StructField(c, df.schema[c].dataType) for c in replace_by],
-            T.StructField(RUN_ID, T.StringType()),
-            T.StructField("committed_at", T.TimestampType()),
-        ]),
-    )
-    commits.coalesce(1).write.mode("append").parquet(f"{target}/_commits")
+    write_run(df, target, partition_by, run_id, fmt, options, sort_by)
+    commit(df.sparkSession, target, [df.schema[c] for c in replace_by or partition_by], replaces, run_id)
     return run_id
 
 
@@ -65,15 +88,17 @@ def read_published(
     replace_by: Sequence[str] | None = None,
     fmt: str = "parquet",
     options: Mapping[str, str] | None = None,
+    committed_in: str | None = None,
 ) -> DataFrame:
     """The current rows of a published dataset: per partition, those of its latest committed run.
 
-    ``schema`` lists the data columns and the partition columns with their types.
+    ``schema`` lists the data columns and the partition columns with their types. Datasets that are committed together
+    name the folder that holds their commits in ``committed_in``.
     """
     replace_by = list(replace_by or partition_by)
     keys = [schema[c] for c in replace_by]
     commits = spark.read.schema(T.StructType([*keys, T.StructField(RUN_ID, T.StringType()), T.StructField("committed_at", T.TimestampType())]))
-    commits = commits.parquet(f"{target}/_commits")
+    commits = commits.parquet(f"{committed_in or target}/_commits")
     latest = commits.groupBy(*replace_by).agg(F.max_by(RUN_ID, "committed_at").alias(RUN_ID))
     # With declared types, partition values keep their text (batch 00123), and a dataset without rows can be read.
     stored = T.StructType([*schema.fields, T.StructField(RUN_ID, T.StringType())])
