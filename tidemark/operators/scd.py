@@ -19,7 +19,7 @@ updated in place. Staged hashes are carried, never recomputed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -99,21 +99,22 @@ def winners(stage: DataFrame, spec: DimensionSpec = FUND_DIMENSION) -> DataFrame
 # ---------------------------------------------------------------------------------------------------
 # Change detection
 # ---------------------------------------------------------------------------------------------------
-def _is_correction(spec: DimensionSpec) -> Column:
-    stored, staged = F.col(spec.hash), F.col("s_" + spec.hash)
-    return (
-        (F.col(spec.start) == F.col("s_" + spec.effective))
-        & stored.isNotNull() & staged.isNotNull() & (stored != staged)
-    )
+# Reads a column of a stored version or of a staged row by its name.
+Read = Callable[[str], Column]
 
 
-def _is_split(spec: DimensionSpec) -> Column:
-    stored, staged = F.col(spec.hash), F.col("s_" + spec.hash)
-    eff = F.col("s_" + spec.effective)
-    return (
-        (F.col(spec.start) < eff) & (eff <= F.col(spec.end))
-        & (stored.isNull() | (staged.isNotNull() & (stored != staged)))
-    )
+def _is_correction(stored: Read, staged: Read, spec: DimensionSpec) -> Column:
+    old, new = stored(spec.hash), staged(spec.hash)
+    return (stored(spec.start) == staged(spec.effective)) & old.isNotNull() & new.isNotNull() & (old != new)
+
+
+def _is_split(stored: Read, staged: Read, spec: DimensionSpec) -> Column:
+    old, new, effective = stored(spec.hash), staged(spec.hash), staged(spec.effective)
+    return (stored(spec.start) < effective) & (effective <= stored(spec.end)) & (old.isNull() | (new.isNotNull() & (old != new)))
+
+
+def _prefixed(name: str) -> Column:
+    return F.col("s_" + name)
 
 
 def _staged(df: DataFrame, spec: DimensionSpec) -> DataFrame:
@@ -128,8 +129,8 @@ def change_preview(dimension: DataFrame, winners_df: DataFrame, spec: DimensionS
     joined = staged.join(stored, F.col("s_" + spec.key) == F.col(spec.key), "left")
     return joined.groupBy("s_batch_id", "s_" + spec.key, "s_" + spec.staging_id).agg(
         (F.count(F.col(spec.key)) == 0).alias("is_new_key"),
-        F.count_if(F.col(spec.key).isNotNull() & _is_correction(spec)).cast("int").alias("corrected_versions"),
-        F.count_if(F.col(spec.key).isNotNull() & _is_split(spec)).cast("int").alias("split_versions"),
+        F.count_if(F.col(spec.key).isNotNull() & _is_correction(F.col, _prefixed, spec)).cast("int").alias("corrected_versions"),
+        F.count_if(F.col(spec.key).isNotNull() & _is_split(F.col, _prefixed, spec)).cast("int").alias("split_versions"),
     ).select(
         F.col("s_batch_id").alias("batch_id"), F.col("s_" + spec.key).alias(spec.key),
         F.col("s_" + spec.staging_id).alias("staging_id"), "is_new_key", "corrected_versions", "split_versions",
@@ -148,58 +149,97 @@ def new_version_id(key: Column, start: Column, origin: Column) -> Column:
     return F.abs(F.xxhash64(key, start, origin))
 
 
-def apply_winners(dimension: DataFrame, winners_df: DataFrame, batch_id: str,
-                  spec: DimensionSpec = FUND_DIMENSION) -> DataFrame:
-    """The next snapshot of the dimension after applying one batch's winners (one pass, see module doc)."""
-    cols = spec.dimension_columns()
-    dimension = dimension.select(*cols)
-    staged = _staged(winners_df.where(F.col("batch_id") == batch_id), spec)
-    joined = dimension.join(staged, F.col(spec.key) == F.col("s_" + spec.key), "left")
-    correct = F.col("s_" + spec.key).isNotNull() & _is_correction(spec)
-    split = F.col("s_" + spec.key).isNotNull() & _is_split(spec)
+def next_versions(stored: Read, staged: Read, batch: Column, spec: DimensionSpec = FUND_DIMENSION) -> Column:
+    """The array of versions that take the place of one stored version when a staged row of its key is applied."""
+    columns = spec.dimension_columns()
 
     def patched(name: str) -> Column:
-        return F.coalesce(F.col("s_" + name), F.col(name))
+        return F.coalesce(staged(name), stored(name))
 
-    def version(overrides: dict[str, Column]) -> Column:
-        return F.struct(*[overrides.get(c, F.col(c)).alias(c) for c in cols])
+    def version(changes: dict[str, Column]) -> Column:
+        return F.struct(*[changes.get(c, stored(c)).alias(c) for c in columns])
 
-    batch = F.lit(batch_id)
-    corrected = version({
-        "batch_id": batch, "action": F.lit(UPDATED).cast("smallint"),
-        spec.hash: patched(spec.hash), **{a: patched(a) for a in spec.attributes},
-    })
-    closed = version({
-        "batch_id": batch, "action": F.lit(UPDATED).cast("smallint"),
-        spec.end: F.date_sub(F.col("s_" + spec.effective), 1),
-    })
+    updated, inserted = F.lit(UPDATED).cast("smallint"), F.lit(INSERTED).cast("smallint")
+    attributes = {a: patched(a) for a in (spec.hash, *spec.attributes)}
+    corrected = version({"batch_id": batch, "action": updated, **attributes})
+    closed = version({"batch_id": batch, "action": updated, spec.end: F.date_sub(staged(spec.effective), 1)})
     opened = version({
-        spec.version_id: new_version_id(F.col(spec.key), F.col("s_" + spec.effective), F.col(spec.version_id)),
-        "batch_id": batch, "action": F.lit(INSERTED).cast("smallint"),
-        "provider": patched("provider"), "data_source": patched("data_source"),
-        spec.hash: patched(spec.hash), **{a: patched(a) for a in spec.attributes},
-        spec.start: F.col("s_" + spec.effective),
+        spec.version_id: new_version_id(stored(spec.key), staged(spec.effective), stored(spec.version_id)),
+        "batch_id": batch, "action": inserted, "provider": patched("provider"), "data_source": patched("data_source"),
+        **attributes, spec.start: staged(spec.effective),
     })
-    rows = (
-        F.when(split, F.array(closed, opened))
-        .when(correct, F.array(corrected))
+    return (
+        F.when(_is_split(stored, staged, spec), F.array(closed, opened))
+        .when(_is_correction(stored, staged, spec), F.array(corrected))
         .otherwise(F.array(version({})))
     )
-    existing = joined.select(F.inline(rows))
 
-    fresh = staged.join(
-        dimension.select(F.col(spec.key).alias("d_key")).distinct(),
-        F.col("s_" + spec.key) == F.col("d_key"),
-        "left_anti",
-    ).select(
-        new_version_id(F.col("s_" + spec.key), F.lit(MIN_DATE), F.lit(None).cast("bigint")).alias(spec.version_id),
-        batch.alias("batch_id"), F.lit(INSERTED).cast("smallint").alias("action"),
-        F.col("s_" + spec.key).alias(spec.key), F.col("s_provider").alias("provider"),
-        F.col("s_data_source").alias("data_source"), F.col("s_" + spec.hash).alias(spec.hash),
-        *[F.col("s_" + a).alias(a) for a in spec.attributes],
-        F.lit(MIN_DATE).alias(spec.start), F.lit(MAX_DATE).alias(spec.end),
-    )
-    return existing.unionByName(fresh)
+
+def first_version(staged: Read, batch: Column, spec: DimensionSpec = FUND_DIMENSION) -> Column:
+    """The version of a key that had none: the staged values, valid for all time."""
+    own = {
+        spec.version_id: new_version_id(staged(spec.key), F.lit(MIN_DATE), F.lit(None).cast("bigint")),
+        "batch_id": batch, "action": F.lit(INSERTED).cast("smallint"), spec.start: F.lit(MIN_DATE), spec.end: F.lit(MAX_DATE),
+    }
+    return F.struct(*[(own[c] if c in own else staged(c)).alias(c) for c in spec.dimension_columns()])
+
+
+def apply_winners(dimension: DataFrame, winners_df: DataFrame, batch_id: str,
+                  spec: DimensionSpec = FUND_DIMENSION) -> DataFrame:
+    """The next snapshot of the dimension after applying one batch's winners (one pass, see module doc)."""
+    dimension, batch = dimension.select(*spec.dimension_columns()), F.lit(batch_id)
+    staged = _staged(winners_df.where(F.col("batch_id") == batch_id), spec)
+    joined = dimension.join(staged, F.col(spec.key) == F.col("s_" + spec.key), "left")
+    existing = joined.select(F.inline(next_versions(F.col, _prefixed, batch, spec)))
+    keys = dimension.select(F.col(spec.key).alias("d_key")).distinct()
+    fresh = staged.join(keys, F.col("s_" + spec.key) == F.col("d_key"), "left_anti")
+    return existing.unionByName(fresh.select(F.inline(F.array(first_version(_prefixed, batch, spec)))))
+
+
+def replay(dimension: DataFrame, stage: DataFrame, batches: DataFrame, spec: DimensionSpec = FUND_DIMENSION) -> DataFrame:
+    """Apply the winners of many batches in order; returns (key, versions, counts), one row for each key.
+
+    ``batches`` (batch_id, place) lists the batches to apply and their order. All versions of a key and all its winners, at most one
+    for each batch, meet in one row, where the winners are folded into the versions one after another; the number of jobs
+    doesn't depend on the number of batches. ``counts`` holds, for each batch that left its id on versions of the
+    key, how many of them it had added and updated when it was done.
+    """
+    columns, payload = spec.dimension_columns(), [c for c in stage.columns if c != "batch_id"]
+    step = F.struct("place", "batch_id", F.struct(*payload).alias("staged"))
+    steps = winners(stage, spec).join(batches, "batch_id").groupBy(spec.key).agg(F.collect_list(step).alias("steps"))
+    # A batch id that a stored version carries already is counted too, even where the batch stages nothing for the key.
+    stored = dimension.select(*columns).join(batches, "batch_id", "left")
+    carried = F.collect_set(F.when(F.col("place").isNotNull(), F.struct("place", "batch_id")))
+    versions = stored.groupBy(spec.key).agg(F.collect_list(F.struct(*columns)).alias("versions"), carried.alias("carried"))
+    joined = versions.join(steps, spec.key, "full").withColumns({
+        name: F.coalesce(name, F.array().cast(kind)) for name, kind in
+        [(c, df.schema[c].dataType) for df, names in ((versions, ("versions", "carried")), (steps, ("steps",))) for c in names]
+    })
+    no_row = F.lit(None).cast(steps.schema["steps"].dataType.elementType["staged"].dataType)
+    only_carried = F.filter("carried", lambda c: ~F.exists("steps", lambda s: s["place"] == c["place"]))
+    waiting = F.transform(only_carried, lambda c: F.struct(c["place"].alias("place"), c["batch_id"].alias("batch_id"), no_row.alias("staged")))
+    ordered = joined.withColumn("steps", F.array_sort(F.concat("steps", waiting)))
+
+    def applied(versions_: Column, step_: Column) -> Column:
+        staged, batch = step_["staged"], step_["batch_id"]
+        changed = F.flatten(F.transform(versions_, lambda v: next_versions(v.getField, staged.getField, batch, spec)))
+        fresh = F.array(first_version(staged.getField, batch, spec))
+        return F.when(staged.isNull(), versions_).when(F.size(versions_) == 0, fresh).otherwise(changed)
+
+    def count(versions_: Column, batch: Column) -> Column:
+        def of(action: int) -> Column:
+            return F.size(F.filter(versions_, lambda v: (v["batch_id"] == batch) & (v["action"] == action)))
+
+        return F.struct(batch.alias("batch_id"), of(INSERTED).alias("added"), of(UPDATED).alias("updated"))
+
+    def onward(state: Column, step_: Column) -> Column:
+        # The one-element array holds the new versions, so that they are computed once and used twice.
+        after = F.transform(F.array(applied(state["versions"], step_)), lambda v: F.struct(
+            v.alias("versions"), F.concat(state["counts"], F.array(count(v, step_["batch_id"]))).alias("counts")))
+        return F.get(after, F.lit(0))
+
+    start = F.struct(F.col("versions"), F.array().cast("array<struct<batch_id:string,added:int,updated:int>>").alias("counts"))
+    return ordered.select(spec.key, F.aggregate("steps", start, onward).alias("state")).select(spec.key, "state.*")
 
 
 def load_counts(dimension: DataFrame, batch_id: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """The fund dimension load: staging reports, the batch load with its audit row, and batch replay.
 
-A load returns the next snapshot of the dimension; the snapshot is written to a new folder below the shared
-working folder and read back, so each step of a replay starts from stored data rather than an ever longer
-lineage, and a lost executor costs at most the current step.
+A load returns the next snapshot of the dimension, written to a new folder below the shared working folder and read
+back. A replay folds all batches into the versions of each fund in one pass.
 """
 
 from __future__ import annotations
@@ -129,32 +128,32 @@ def batch_order(stage: DataFrame) -> list[str]:
     return [r["batch_id"] for r in rows]
 
 
-def replay_batches(dimension: DataFrame, stage: DataFrame, is_atomic: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Apply every staged batch in staging order; returns the final dimension, one audit row per batch and the rest of the stage.
+def replay_batches(dimension: DataFrame, stage: DataFrame, is_atomic: bool) -> tuple[DataFrame, DataFrame]:
+    """Apply every staged batch in staging order; returns the final dimension and one audit row per batch.
 
-    Only the funds that some batch stages are rewritten with each batch. All others are set aside, apart from versions
-    that carry the id of a staged batch, which its audit row counts.
+    The result for each fund, versions and counts together, is stored once, and both tables are read from it.
     """
-    order, columns = batch_order(stage), scd.FUND_DIMENSION.dimension_columns()
-    staged = stage.where("is_valid").select("fund_id", F.lit(True).alias("is_staged")).distinct()
-    flagged = dimension.join(staged, "fund_id", "left")
-    replayed = F.col("is_staged").isNotNull() | F.coalesce(F.col("batch_id").isin(order), F.lit(False))
-    untouched, dimension = flagged.where(~replayed).select(*columns), flagged.where(replayed).select(*columns)
-    audit = dimension.sparkSession.createDataFrame([], AUDIT_SCHEMA)
-    for batch_id in order:
-        result = load_batch(dimension, stage, batch_id, is_atomic)
-        dimension, stage = result.dimension, result.stage
-        audit = audit.unionByName(result.audit)
-    return dimension.unionByName(untouched), audit, stage
+    gate = scd.batch_counts(stage).join(stage.groupBy("batch_id").agg(F.min("id").alias("place")), "batch_id")
+    status = F.col("status_atomic" if is_atomic else "status_partial")
+    loaded = gate.where(status != scd.STATUS_REJECTED).select("batch_id", "place")
+    replayed = _materialise(scd.replay(dimension, stage, loaded), "replay", "all")
+    totals = replayed.select(F.inline("counts")).groupBy("batch_id").agg(F.sum("added").alias("added"), F.sum("updated").alias("updated"))
+    message = F.when(status == scd.STATUS_REJECTED, MESSAGE_REJECTED).when(status == scd.STATUS_PARTIAL, MESSAGE_PARTIAL).otherwise(MESSAGE_LOADED)
+    known = {"target": F.lit("fund_versions"), "status": status, "message": message}
+    known |= {n: F.coalesce(n, F.lit(0)) for n in ("added", "updated")} | {"batch_id": F.col("batch_id")}
+    audit = gate.join(totals, "batch_id", "left").select(
+        *[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in AUDIT_SCHEMA]
+    )
+    return replayed.select(F.inline("versions")), audit
 
 
 def replay_and_store(spark: SparkSession, root: str, is_atomic: bool) -> tuple[DataFrame, DataFrame]:
-    """Replay all batches; store the audit rows and what is left of the stage, each replacing an earlier replay's."""
+    """Replay all batches; store the audit rows and the emptied stage, each replacing an earlier replay's."""
     t, target = Tables(spark, root), job_path(spark, root, "fund_dimension_replay")
-    dimension, audit, stage = replay_batches(t.fund_versions, t.fund_staging, is_atomic)
+    dimension, audit = replay_batches(t.fund_versions, t.fund_staging, is_atomic)
     sinks.publish(audit, f"{target}/audit", [], [{}])
-    sinks.publish(stage, f"{target}/stage", [], [{}])
-    return dimension, audit
+    sinks.publish(t.fund_staging.where(F.lit(False)), f"{target}/stage", [], [{}])
+    return dimension, sinks.read_published(spark, f"{target}/audit", AUDIT_SCHEMA, [])
 
 
 REPLAY_COLUMNS = (
