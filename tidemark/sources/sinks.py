@@ -80,6 +80,12 @@ def publish(
     return run_id
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, in whichever file system it names."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
 def read_published(
     spark: SparkSession,
     target: str,
@@ -90,12 +96,14 @@ def read_published(
     options: Mapping[str, str] | None = None,
     committed_in: str | None = None,
 ) -> DataFrame:
-    """The current rows of a published dataset: per partition, those of its latest committed run.
+    """The current rows of a published dataset: per partition, those of its latest committed run. None before the first commit.
 
     ``schema`` lists the data columns and the partition columns with their types. Datasets that are committed together
     name the folder that holds their commits in ``committed_in``.
     """
     replace_by = list(replace_by or partition_by)
+    if not _exists(spark, f"{committed_in or target}/_commits"):
+        return spark.createDataFrame([], schema)
     keys = [schema[c] for c in replace_by]
     commits = spark.read.schema(T.StructType([*keys, T.StructField(RUN_ID, T.StringType()), T.StructField("committed_at", T.TimestampType())]))
     commits = commits.parquet(f"{committed_in or target}/_commits")
