@@ -44,6 +44,20 @@ def test_pieces_give_back_all_tokens(spark, capacity):
     assert packing.pack(docs.limit(0), packing.default_tokenizer()).count() == 0
 
 
+def test_a_task_far_larger_than_what_it_holds_back(spark, monkeypatch):
+    monkeypatch.setattr(packing, "HELD_TOKENS", 3000)
+    monkeypatch.setattr(packing, "BATCH_TOKENS", 500)
+    docs = spark.range(400).selectExpr("id AS doc_id", "repeat('word ', 1 + CAST(id * 7919 % 700 AS INT)) AS text").coalesce(1)
+    rows = packing.pack(docs, packing.default_tokenizer(), 256).collect()
+    tokens, rooms = defaultdict(int), defaultdict(list)
+    for r in rows:
+        tokens[r.doc_id] += len(r.tokens)
+        rooms[r.sequence_id] += range(r.offset, r.offset + r.length)
+    assert tokens == {i: 2 + i * 7919 % 700 for i in range(400)}
+    assert all(sorted(places) == list(range(len(places))) for places in rooms.values())
+    assert sum(tokens.values()) > 0.9 * 256 * len(rooms)
+
+
 def test_tree_finds_the_tightest_sequence():
     rng = random.Random(1)
     lengths = [rng.randint(1, 50) for _ in range(800)]

@@ -25,10 +25,12 @@ from tidemark.llm.common import table
 
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 1
-# Tokens of document ends held back in a task before they are packed.
-HELD_TOKENS = 1 << 24
-# Words whose tokens a worker remembers.
-REMEMBERED_WORDS = 1_000_000
+# Tokens of document ends held back in a task before they are packed: some two thousand sequences, 16 MB.
+HELD_TOKENS = 1 << 22
+# Tokens handed on to Spark at once.
+BATCH_TOKENS = 1 << 18
+# Words whose tokens a worker remembers, about 100 MB.
+REMEMBERED_WORDS = 500_000
 
 
 class WordTokens(dict):
@@ -142,18 +144,19 @@ def pack(
             arrays.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(p[5] for p in pieces), np.int32))))
         return pa.RecordBatch.from_arrays(arrays, names[: len(arrays)])
 
+    def in_parts(pieces: list[tuple], places: list[tuple[int, int]], first: int) -> Iterator[pa.RecordBatch]:
+        start, tokens = 0, 0
+        for i, piece in enumerate(pieces):
+            tokens += piece[2]
+            if tokens >= BATCH_TOKENS or i + 1 == len(pieces):
+                yield batch(pieces[start : i + 1], places[start : i + 1], first)
+                start, tokens = i + 1, 0
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _word_tokens(vocabulary.value)
         # Sequence numbers of different tasks never meet; a repeated task gives the same ones again.
-        n, held, held_tokens = TaskContext.get().partitionId() << 36, [], 0
-
-        def packed() -> Iterator[pa.RecordBatch]:
-            places = best_fit_decreasing([p[2] for p in held], sequence_tokens)
-            for i in range(0, len(held), 2000):
-                yield batch(held[i : i + 2000], places[i : i + 2000], n)
-
+        n, full, held, held_tokens = TaskContext.get().partitionId() << 36, [], [], 0
         for rows in batches:
-            full = []
             for doc, text in zip(rows.column(0).to_pylist(), rows.column(1)):
                 ids = words.encode(text.as_py() or b"") + end
                 total = len(ids) // 4
@@ -162,14 +165,14 @@ def pack(
                     piece = (doc, start, len(own) // 4, zlib.crc32(own), total, own if with_tokens else None)
                     (full if piece[2] == sequence_tokens else held).append(piece)
                 held_tokens += total % sequence_tokens
-            for i in range(0, len(full), 2000):
-                some = full[i : i + 2000]
-                yield batch(some, [(k, 0) for k in range(len(some))], n)
-                n += len(some)
-            if held_tokens >= HELD_TOKENS:
-                yield from packed()
-                n, held, held_tokens = n + len(held), [], 0
-        yield from packed()
+                if len(full) * sequence_tokens >= BATCH_TOKENS:
+                    yield from in_parts(full, [(k, 0) for k in range(len(full))], n)
+                    n, full = n + len(full), []
+                if held_tokens >= HELD_TOKENS:
+                    yield from in_parts(held, best_fit_decreasing([p[2] for p in held], sequence_tokens), n)
+                    n, held, held_tokens = n + len(held), [], 0
+        yield from in_parts(full, [(k, 0) for k in range(len(full))], n)
+        yield from in_parts(held, best_fit_decreasing([p[2] for p in held], sequence_tokens), n + len(full))
 
     schema = f"doc_id {id_type.simpleString()}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
     texts = docs.select(F.col(id_column), F.col(text_column).cast("binary"))
