@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.session import new_run_id
+from tidemark.session import new_run_id, work_path
 
 RUN_ID = "publish_run"
 
@@ -28,6 +28,13 @@ RUN_ID = "publish_run"
 CSV = {"header": "true", "escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to a new folder of the shared working folder and read it back, for results that are used several times."""
+    path = work_path(df.sparkSession, "results", purpose, new_run_id())
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_run(
     df: DataFrame,
     target: str,
