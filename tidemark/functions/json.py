@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,16 +11,28 @@ from pyspark.sql import types as T
 STRICT = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where ``value`` is computed once however often it is used.
+
+    Spark writes a column out again wherever an expression names it, which multiplies long ones; a lambda's argument is a variable.
+    """
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def parse_object(text: Column, schema: T.StructType) -> Column:
     """Parse JSON text into ``schema``; NULL unless the text is exactly one readable object.
 
-    Spark's parser stops at the end of the first value and ignores what follows. So the text is read twice, as the only
-    element of an array and as the first field of an object that ends with a field of its own: no text but
-    a single value passes both.
+    Spark's parser stops at the end of the first value and ignores what follows. The text is read as the only element of an
+    array, which fails on anything after the object but a closing bracket. Where there may be one, the text is read
+    again as the first field of an object that ends with a field of its own: no text but a single value passes both.
     """
-    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), STRICT)
-    ended = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"ended":true}')), "ended boolean", STRICT)
-    return F.when((F.size(found) == 1) & ended["ended"], F.get(found, F.lit(0)))
+
+    def read(t: Column) -> Column:
+        found = F.from_json(F.concat(F.lit("["), t, F.lit("]")), T.ArrayType(schema), STRICT)
+        ended = F.from_json(F.concat(F.lit('{"value":'), t, F.lit(',"ended":true}')), "ended boolean", STRICT)["ended"]
+        return let(found, lambda f: F.when((F.size(f) == 1) & (~t.rlike(r"\}\s*+\]") | ended), F.get(f, F.lit(0))))
+
+    return let(text, read)
 
 
 def is_readable(parsed: Column) -> Column:
@@ -61,9 +75,13 @@ _PYTHON_TOKEN = r"""'[^']*+'|"[^"]*+"|[^'"]++|['"]"""
 def _decode_wide_escapes(text: Column) -> Column:
     """Characters beyond 16 bits, which Python prints as ``\\U0001f600``, as themselves."""
     wide = r"\\U00(?:0[1-9a-fA-F]|10)[0-9a-fA-F]{4}"
-    pieces = F.regexp_extract_all(text, F.lit(wide + r"|[^\\]++|\\"), F.lit(0))
-    decoded = F.transform(pieces, lambda p: F.when(p.rlike(f"^{wide}$"), F.decode(F.unhex(F.substring(p, 3, 8)), "UTF-32")).otherwise(p))
-    return F.when(F.contains(text, F.lit("\\U")), F.array_join(decoded, "")).otherwise(text)
+
+    def decode(t: Column) -> Column:
+        pieces = F.regexp_extract_all(t, F.lit(wide + r"|[^\\]++|\\"), F.lit(0))
+        decoded = F.transform(pieces, lambda p: F.when(p.rlike(f"^{wide}$"), F.decode(F.unhex(F.substring(p, 3, 8)), "UTF-32")).otherwise(p))
+        return F.when(F.contains(t, F.lit("\\U")), F.array_join(decoded, "")).otherwise(t)
+
+    return let(text, decode)
 
 
 def python_literal_as_json(text: Column) -> Column:

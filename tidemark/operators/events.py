@@ -45,19 +45,21 @@ def parse_body(body: Column) -> Column:
     The body is read as strict JSON; if that fails it is read again after the quote repair. ``status`` is
     ``ok``, ``repaired`` or ``malformed`` (with NULL fields).
     """
-    text = body_text(body)
-    first = js.parse_object(text, EVENT_FIELDS)
-    second = js.parse_object(js.repair_quotes(text), EVENT_FIELDS)
-    ok, repaired = js.is_readable(first), js.is_readable(second)
-    status = F.when(ok, F.lit("ok")).when(repaired, F.lit("repaired")).otherwise(F.lit("malformed"))
-    fields = F.when(ok, first).when(repaired, second)
-    return F.struct(
-        status.alias("status"),
-        fields["eventType"].alias("event_type"),
-        fields["subject"].alias("subject"),
-        fields["eventTime"].alias("event_time"),
-        F.get_json_object(fields["data"], "$.blobUrl").alias("blob_url"),
-    )
+
+    def event(status: str, fields: Column | None = None) -> Column:
+        names = {"event_type": "eventType", "subject": "subject", "event_time": "eventTime"}
+        values = {n: F.lit(None).cast("string") if fields is None else fields[f] for n, f in names.items()}
+        values["blob_url"] = F.lit(None).cast("string") if fields is None else F.get_json_object(fields["data"], "$.blobUrl")
+        return F.struct(F.lit(status).alias("status"), *[v.alias(n) for n, v in values.items()])
+
+    def repaired(text: Column) -> Column:
+        again = js.parse_object(js.repair_quotes(text), EVENT_FIELDS)
+        return js.let(again, lambda f: F.when(js.is_readable(f), event("repaired", f)).otherwise(event("malformed")))
+
+    def read(text: Column) -> Column:
+        return js.let(js.parse_object(text, EVENT_FIELDS), lambda f: F.when(js.is_readable(f), event("ok", f)).otherwise(repaired(text)))
+
+    return js.let(body_text(body), read)
 
 
 def parsed_messages(messages: DataFrame) -> DataFrame:

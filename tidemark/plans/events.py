@@ -107,15 +107,6 @@ def reconcile(traces: DataFrame, runs: DataFrame, subjects: DataFrame) -> DataFr
     return matched.select("event_time", "event_type", "subject", "trigger_time", "passed")
 
 
-def reconciliation_report(t: Tables, as_of=AS_OF) -> tuple[DataFrame, DataFrame]:
-    """The daily reconciliation of the 24 hours to ``as_of``, and the unreadable traces set apart."""
-    logs = t.monitor_logs.where(in_lookback("time_generated", as_of))
-    traces = ev.published_traces(logs)
-    runs = ev.trigger_runs(logs)
-    report = reconcile(traces.where(F.col("readable")), runs, ev.trigger_subjects(t.event_routes))
-    return report, traces.where(~F.col("readable")).select("time_generated", "message")
-
-
 REPORT_SCHEMA = T.StructType([
     T.StructField("event_time", T.StringType()),
     T.StructField("event_type", T.StringType()),
@@ -136,11 +127,18 @@ def write_reconciliation(t: Tables, target: str, as_of=AS_OF) -> None:
 
     The report is CSV in order of event time. Unreadable traces are kept apart with their messages, and so is their number.
     """
-    day, run_id = _as_datetime(as_of).date(), new_run_id()
-    report, unreadable = (part.withColumn("day", F.lit(day)) for part in reconciliation_report(t, as_of))
-    sinks.write_run(report, f"{target}/report", ["day"], run_id, fmt="csv", options=sinks.CSV, sort_by=["event_time"])
-    counted = Observation()
-    sinks.write_run(unreadable.observe(counted, F.count(F.lit(1)).alias("n")), f"{target}/unreadable", ["day"], run_id)
+    day, run_id, counted = _as_datetime(as_of).date(), new_run_id(), Observation()
+    logs, on_day = t.monitor_logs.where(in_lookback("time_generated", as_of)), F.lit(_as_datetime(as_of).date())
+    # Messages are parsed once; sorting and joining then read the parsed rows.
+    traces, runs = ev.published_traces(logs).withColumn("day", on_day).persist(), ev.trigger_runs(logs).persist()
+    try:
+        report = reconcile(traces.where("readable"), runs, ev.trigger_subjects(t.event_routes)).withColumn("day", on_day)
+        sinks.write_run(report, f"{target}/report", ["day"], run_id, fmt="csv", options=sinks.CSV, sort_by=["event_time"])
+        unreadable = traces.where("NOT readable").select(*UNREADABLE_SCHEMA.names).observe(counted, F.count(F.lit(1)).alias("n"))
+        sinks.write_run(unreadable, f"{target}/unreadable", ["day"], run_id)
+    finally:
+        traces.unpersist()
+        runs.unpersist()
     summary = t.spark.createDataFrame([(counted.get["n"], day)], SUMMARY_SCHEMA)
     sinks.write_run(summary, f"{target}/summary", ["day"], run_id)
     sinks.commit(t.spark, target, [DAY], [{"day": day}], run_id)
