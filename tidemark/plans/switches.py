@@ -106,9 +106,17 @@ def switch_report(
     )
 
 
+# Where staged rows of the report come from.
+PROVIDER, DATA_SOURCE = "warehouse", "switch_report"
+
+
 def _staged(spark: SparkSession, report: DataFrame, target: str, months: list[dt.date]) -> DataFrame:
-    """Replace the months in the staging table and return their rows; the batch id of a month is its last day."""
-    batches = report.withColumn("batch_id", F.col("month_end").cast("string"))
+    """Replace the months in the staging table and return their rows, stamped as valid and with where they come from.
+
+    The batch id of a month is its last day.
+    """
+    stamps = {"provider": F.lit(PROVIDER), "data_source": F.lit(DATA_SOURCE), "is_valid": F.lit(True)}
+    batches = report.withColumns({**stamps, "batch_id": F.col("month_end").cast("string")})
     sinks.publish(batches, target, ["batch_id"], [{"batch_id": str(m)} for m in months])
     return sinks.read_published(spark, target, batches.schema, ["batch_id"]).where(F.col("month_end").isin(months))
 
@@ -126,6 +134,6 @@ def switch_report_backfill(spark: SparkSession, root: str) -> DataFrame:
     months = span.select(F.explode(F.sequence(F.trunc("first", "month"), "last", F.expr("INTERVAL 1 MONTH"))).alias("m")).select(F.last_day("m"))
     months = [row[0] for row in months.collect()]
     if not months:
-        return switch_report(spark, root, as_date(MONTH_END), as_date(MONTH_END)).withColumn("batch_id", F.lit("")).limit(0)
+        return portfolio_switch_report(spark, root).limit(0)
     report = switch_report(spark, root, F.trunc(F.lit(months[0]), "month"), F.lit(months[-1]))
     return _staged(spark, report, job_path(spark, root, "switch_report"), months)
