@@ -28,13 +28,20 @@ def point_in_time_join(
     start: str,
     end: str,
     how: str = "left",
+    bucket_days: int | None = None,
 ) -> DataFrame:
     """Attach to each fact every version of its key that is valid on the fact's date ``at``.
 
     ``keys`` maps fact columns to version columns; the version frame's columns must not clash with the
     facts'. Overlapping versions multiply facts; with ``how='left'`` a fact without a version is kept once
     with NULL version columns.
+
+    With ``bucket_days``, time is cut into buckets of that many days, and facts meet only the versions of their key that are
+    valid in their bucket. This suits keys with thousands of versions, and spreads the facts of a key that holds many. A version
+    is repeated for each bucket it reaches into between the first and the last fact, whose dates are looked up first.
     """
+    if bucket_days:
+        return _bucketed_join(facts, versions, keys, at, start, end, how, bucket_days)
     condition = [F.col(f) == F.col(v) for f, v in keys.items()]
     condition.append(valid_on(F.col(at), F.col(start), F.col(end)))
     cond = condition[0]
@@ -43,6 +50,23 @@ def point_in_time_join(
     return facts.join(versions, cond, how)
 
 
+def _bucketed_join(
+    facts: DataFrame, versions: DataFrame, keys: Mapping[str, str], at: str, start: str, end: str, how: str, days: int
+) -> DataFrame:
+    def bucket(date: Column) -> Column:
+        return F.floor(F.unix_date(date) / F.lit(days))
+
+    span = facts.agg(F.min(F.col(at).cast("date")), F.max(F.col(at).cast("date"))).first()
+    first, last = (F.lit(d).cast("date") for d in span)
+    reaching = versions.where((F.col(start) <= F.col(end)) & (F.col(start) <= last) & (F.col(end) >= first))
+    reached = F.sequence(bucket(F.greatest(F.col(start), first)), bucket(F.least(F.col(end), last)))
+    dealt = reaching.withColumn("_version_bucket", F.explode(reached))
+    joined = point_in_time_join(
+        facts.withColumn("_fact_bucket", bucket(F.col(at))), dealt, {**keys, "_fact_bucket": "_version_bucket"}, at, start, end, how
+    )
+    return joined.drop("_fact_bucket", "_version_bucket")
+
+
 def previous_value(
     df: DataFrame, partition: Sequence[str], order: Sequence[Column | str], col: str, name: str
 ) -> DataFrame:
