@@ -137,3 +137,32 @@ def switch_report_backfill(spark: SparkSession, root: str) -> DataFrame:
         return portfolio_switch_report(spark, root).limit(0)
     report = switch_report(spark, root, F.trunc(F.lit(months[0]), "month"), F.lit(months[-1]))
     return _staged(spark, report, job_path(spark, root, "switch_report"), months)
+
+
+# ---------------------------------------------------------------------------------------------------
+# Money moved between funds
+# ---------------------------------------------------------------------------------------------------
+def fund_flows(transactions: DataFrame) -> DataFrame:
+    """Monthly money that switches moved from fund to fund, also where their legs don't match one to one.
+
+    A switch moves the smaller of what left and what entered its funds. Each fund that money left sends its share of
+    that to each fund it entered, in proportion to what entered there. Legs are summed by fund before the two sides meet, so a switch
+    of many legs gives no more rows than it has pairs of funds.
+    """
+    switch = ["policy_id", "policy_transaction_number"]
+    legs = flows.switch_rows(transactions).distinct()
+    left = flows.out_legs(legs).groupBy(*switch, F.col("fund_id").alias("from_fund_id")).agg((-F.sum("net_amount")).alias("left"))
+    entered = flows.in_legs(legs).groupBy(*switch, F.col("fund_id").alias("to_fund_id"), F.last_day("price_date").alias("month_end")).agg(
+        F.sum("net_amount").alias("entered")
+    )
+    totals = legs.groupBy(*switch).agg(
+        F.sum(F.when(F.col("net_amount") < 0, -F.col("net_amount"))).alias("all_left"), F.sum(F.when(F.col("net_amount") > 0, F.col("net_amount"))).alias("all_entered")
+    )
+    share = F.col("left").cast("double") / F.col("all_left").cast("double") * F.col("entered").cast("double") / F.col("all_entered").cast("double")
+    moved = left.join(entered, switch).join(totals, switch).withColumn("moved", F.least("all_left", "all_entered").cast("double") * share)
+    return moved.groupBy("month_end", "from_fund_id", "to_fund_id").agg(F.sum("moved").alias("amount"), F.count(F.lit(1)).alias("switches"))
+
+
+def switch_fund_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Money moved from fund to fund by all switches, for each month."""
+    return fund_flows(Tables(spark, root).fund_transactions)
