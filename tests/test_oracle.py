@@ -14,6 +14,7 @@ from tidemark.streaming import jobs
 
 QUERIES = {
     "policy_daily_flows": warehouse.policy_daily_flows,
+    "broker_book_monthly": warehouse.broker_book_monthly,
     "duplicate_fact_rows": warehouse.duplicate_fact_rows,
     "switch_leg_pairs": warehouse.switch_leg_pairs,
     "staging_batch_gate": dimension.staging_batch_gate,

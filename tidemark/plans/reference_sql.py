@@ -279,10 +279,39 @@ SELECT run_id, MAX(pipeline_name) AS pipeline_name,
 FROM monitor_logs WHERE log_type = 'SynapsePipelineRuns' GROUP BY run_id
 """
 
+# Net money invested at every month end by broker and kind of manager, every transaction counted anew for each month.
+BROKER_BOOK_MONTHLY = """
+WITH span AS (
+    SELECT CAST(MIN(price_date) AS TIMESTAMP) AS first, CAST(last_day(MAX(price_date)) AS TIMESTAMP) AS last FROM fund_transactions
+), months AS (
+    SELECT DISTINCT last_day(CAST(day AS DATE)) AS month_end
+    FROM (SELECT unnest(generate_series(first, last, INTERVAL 1 DAY)) AS day FROM span) d
+), held AS (
+    SELECT month_end, policy_id, fund_id, SUM(COALESCE(net_amount, 0)) AS held
+    FROM months JOIN fund_transactions ON price_date <= month_end
+    GROUP BY month_end, policy_id, fund_id
+), brokers AS (
+    SELECT month_end, policy_id, broker_id,
+           ROW_NUMBER() OVER (PARTITION BY month_end, policy_id ORDER BY start_date DESC, id DESC) AS place
+    FROM months JOIN policy_brokers ON month_end BETWEEN start_date AND end_date
+), managers AS (
+    SELECT month_end, fund_id, asset_manager_number,
+           ROW_NUMBER() OVER (PARTITION BY month_end, fund_id ORDER BY start_date DESC, id DESC) AS place
+    FROM months JOIN fund_versions ON month_end BETWEEN start_date AND end_date
+)
+SELECT h.month_end, b.broker_id, CASE WHEN m.asset_manager_number = 'AM01' THEN 'MM' ELSE 'TP' END AS manager_split,
+       CAST(SUM(h.held) AS DECIMAL(28,2)) AS net_invested, COUNT(DISTINCT h.policy_id) AS policies
+FROM held h
+LEFT JOIN brokers b ON b.month_end = h.month_end AND b.policy_id = h.policy_id AND b.place = 1
+LEFT JOIN managers m ON m.month_end = h.month_end AND m.fund_id = h.fund_id AND m.place = 1
+GROUP BY 1, 2, 3
+"""
+
 QUERIES: dict[str, str] = {
     "staging_winners": STAGING_WINNERS,
     "trigger_subject_catalog": TRIGGER_SUBJECT_CATALOG,
     "policy_daily_flows": POLICY_DAILY_FLOWS,
+    "broker_book_monthly": BROKER_BOOK_MONTHLY,
     "duplicate_fact_rows": DUPLICATE_FACT_ROWS,
     "switch_leg_pairs": SWITCH_LEG_PAIRS,
     "staging_batch_gate": STAGING_BATCH_GATE,

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.dates import as_date, in_month_of
+from tidemark.functions.dates import as_date, in_month_of, valid_on
 from tidemark.functions.text import portfolio_code
 from tidemark.operators import flows, registry, relational, temporal
 from tidemark.session import job_path
@@ -509,3 +509,41 @@ def monthly_flow_refresh(spark: SparkSession, root: str, month_end="2024-06-30")
     target = job_path(spark, root, "monthly_fund_flows")
     refresh_monthly_flows(spark, root, target, month_end)
     return read_monthly_flows(spark, target).where(F.col("month_end") == as_date(month_end))
+
+
+# ---------------------------------------------------------------------------------------------------
+# Book of business
+# ---------------------------------------------------------------------------------------------------
+def valid_at_month_ends(versions: DataFrame, key: str, months: DataFrame, value: str) -> DataFrame:
+    """(key, month_end, value) of the version valid at each month end; of several, the latest started, then the highest id.
+
+    ``months`` (month_end) is one row for each month and small enough to broadcast.
+    """
+    valid = versions.join(months, valid_on(F.col("month_end"), F.col("start_date"), F.col("end_date")))
+    return valid.groupBy(key, "month_end").agg(F.max_by(value, F.struct("start_date", "id")).alias(value))
+
+
+def broker_book(transactions: DataFrame, brokers: DataFrame, funds: DataFrame) -> DataFrame:
+    """Net money invested at every month end by broker and kind of manager, with the number of policies.
+
+    Transactions are summed by policy, fund and month first. A holding is carried forward through all later months, so
+    rows grow with holdings and months, not with transactions.
+    """
+    month = F.last_day("price_date")
+    span = transactions.agg(F.trunc(F.min("price_date"), "month").alias("first"), F.last_day(F.max("price_date")).alias("last")).where("first IS NOT NULL")
+    # One row for each month of the calendar between two dates, so it can always be broadcast.
+    months = F.broadcast(span.select(F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("m")).select(F.last_day("m").alias("month_end")))
+    monthly = transactions.groupBy("policy_id", "fund_id", month.alias("month")).agg(F.coalesce(F.sum("net_amount"), F.lit(0)).alias("net"))
+    held = monthly.join(months, F.col("month") <= F.col("month_end")).groupBy("policy_id", "fund_id", "month_end").agg(F.sum("net").alias("held"))
+    manager = valid_at_month_ends(funds, "fund_id", months, "asset_manager_number")
+    broker = valid_at_month_ends(brokers, "policy_id", months, "broker_id")
+    placed = held.join(manager, ["fund_id", "month_end"], "left").join(broker, ["policy_id", "month_end"], "left")
+    return placed.groupBy("month_end", "broker_id", flows.manager_split("asset_manager_number", HOUSE_ASSET_MANAGER).alias("manager_split")).agg(
+        F.sum("held").cast("decimal(28,2)").alias("net_invested"), F.countDistinct("policy_id").alias("policies")
+    )
+
+
+def broker_book_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Net money invested through each broker at every month end, split by house and third-party managers."""
+    t = Tables(spark, root)
+    return broker_book(t.fund_transactions, t.policy_brokers, t.fund_versions)
