@@ -41,11 +41,6 @@ def filter_codes(df: DataFrame, include: Mapping[str, object] | None = None,
     return df
 
 
-def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
-    """Replace NULL with a constant per column, for values missing after an outer join."""
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
-
-
 def null_safe_condition(left: DataFrame, right: DataFrame, pairs: Mapping[str, str]) -> Column:
     cond = None
     for lc, rc in pairs.items():
