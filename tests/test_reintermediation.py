@@ -3,6 +3,7 @@
 import re
 
 from tidemark.plans import reintermediation
+from tidemark.sources.tables import Tables
 
 
 def rows(df):
@@ -40,3 +41,12 @@ def test_sql_function_reads_the_list_of_days_for_its_argument_only(spark, data_d
     tree = re.sub(r"\n[\s:]*\+- ", "\n", plan.treeString())
     days = re.findall(r"(.*)\nRange", tree)
     assert len(days) == 4 and all(line.lstrip(" :+-").startswith("Filter") and "2024-06-15" in line for line in days)
+
+
+def test_repeated_flows_are_never_broadcast(spark, data_dir):
+    """Neither the flows of all months nor what is summed from them may pass through the driver, however small the files are."""
+    reports = reintermediation.report(Tables(spark, f"{data_dir}/sf0.001"), reintermediation.month_ends("2022-01-31", "2024-12-31"))
+    joins = re.findall(r".*Join.*", reports._jdf.queryExecution().executedPlan().toString())
+    for key in ("h_policy_id", "w_policy_id", "m_policy_id", "pv_policy_id"):
+        own = [j for j in joins if re.search(rf"\b{key}#", j)]
+        assert own and all("SortMergeJoin" in j for j in own), key

@@ -7,7 +7,8 @@ to the two manager types and names the investment specialists serving the consul
 
 The side branches (withdrawals, inflow mix) are per-policy aggregates that combine partially on the map
 side; the transfer cohort is small and joins the holder flows by policy, where adaptive execution splits a
-policy holding a large share of the flows.
+policy holding a large share of the flows. Flows repeated for every report date, and policy versions, are far
+larger in memory than in the files by which Spark judges what it can broadcast, so their joins ask for a merge.
 
 The functions over ``Tables`` take any number of report dates and compute them in one plan: rows carry the report
 date they belong to as ``month_end_date``.
@@ -134,7 +135,7 @@ def flows_around_transfer(t: Tables, end_dates: Sequence, origin_channel: str =
         F.col("policy_id").alias("h_policy_id"), "unit_holder_id", "product_id", "effective_date", "gross_amount"
     )
     joined = transfers.join(
-        holder, (F.col("policy_id") == F.col("h_policy_id")) & (F.col(REPORT_DATE) == F.col("h_report_date"))
+        holder.hint("merge"), (F.col("policy_id") == F.col("h_policy_id")) & (F.col(REPORT_DATE) == F.col("h_report_date"))
     )
     holder_versions = t.warehouse("unit_holder_version").select(
         F.col("parent_id").alias("uh_id"), F.col("id").alias("unit_holder_version_id"),
@@ -148,7 +149,7 @@ def flows_around_transfer(t: Tables, end_dates: Sequence, origin_channel: str =
         F.col("start_date").alias("pv_start"), F.col("end_date").alias("pv_end"),
     )
     joined = temporal.point_in_time_join(
-        joined, policy_versions, {"policy_id": "pv_policy_id"}, "effective_date", "pv_start", "pv_end", how="inner"
+        joined, policy_versions.hint("merge"), {"policy_id": "pv_policy_id"}, "effective_date", "pv_start", "pv_end", how="inner"
     ).where(F.col("policy_creation_date") >= trailing_window_start(F.col(REPORT_DATE), CREATION_MONTHS))
     before = F.col("effective_date") < F.col("transfer_date")
     amount = F.coalesce(F.abs("gross_amount"), F.lit(0))
@@ -213,12 +214,12 @@ def transfer_flow_allocation(t: Tables, end_dates: Sequence, origin_channel: str
     )
     mix = policy_inflow_mix(t, end_dates).withColumnsRenamed({"policy_id": "m_policy_id", REPORT_DATE: "m_report_date"})
     joined = flows.join(
-        withdrawal,
+        withdrawal.hint("merge"),
         (F.col("policy_id") == F.col("w_policy_id"))
         & (F.col("product_id") == F.col("w_product_id"))
         & (F.col(REPORT_DATE) == F.col("w_report_date")),
         "left",
-    ).join(mix, (F.col("policy_id") == F.col("m_policy_id")) & (F.col(REPORT_DATE) == F.col("m_report_date")), "left")
+    ).join(mix.hint("merge"), (F.col("policy_id") == F.col("m_policy_id")) & (F.col(REPORT_DATE) == F.col("m_report_date")), "left")
     zero = F.lit(0).cast(MONEY)
     allocated = joined.select(
         REPORT_DATE, "policy_id", "product_id", "unit_holder_id", "policy_version_id", "transfer_date", "flows_prior",
