@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -523,23 +523,55 @@ def valid_at_month_ends(versions: DataFrame, key: str, months: DataFrame, value:
     return valid.groupBy(key, "month_end").agg(F.max_by(value, F.struct("start_date", "id")).alias(value))
 
 
+def house_spans(funds: DataFrame, months: DataFrame) -> DataFrame:
+    """Per fund, ``spans`` of month ends at which the house manages it: ``first``, and ``next``, the first one after the span.
+
+    Funds that the house never manages have no row.
+    """
+    managed = valid_at_month_ends(funds, "fund_id", months, "asset_manager_number").where(F.col("asset_manager_number") == HOUSE_ASSET_MANAGER)
+    # In consecutive months, the month less its place is the same.
+    place = F.row_number().over(Window.partitionBy("fund_id").orderBy("month_end"))
+    spans = managed.withColumn("place", place).groupBy("fund_id", F.last_day(F.add_months("month_end", -F.col("place"))).alias("run")).agg(
+        F.min("month_end").alias("first"), F.last_day(F.add_months(F.max("month_end"), 1)).alias("next")
+    )
+    return spans.groupBy("fund_id").agg(F.collect_list(F.struct("first", "next")).alias("spans"))
+
+
 def broker_book(transactions: DataFrame, brokers: DataFrame, funds: DataFrame) -> DataFrame:
     """Net money invested at every month end by broker and kind of manager, with the number of policies.
 
-    Transactions are summed by policy, fund and month first. A holding is carried forward through all later months, so
-    rows grow with holdings and months, not with transactions.
+    A transaction changes the total of its policy from its month on, and the part managed by the house whenever its fund comes
+    there or leaves. These changes are summed by policy and month before holdings are carried forward through later months,
+    so only a policy's totals are repeated, not its transactions or funds.
     """
-    month = F.last_day("price_date")
     span = transactions.agg(F.trunc(F.min("price_date"), "month").alias("first"), F.last_day(F.max("price_date")).alias("last")).where("first IS NOT NULL")
     # One row for each month of the calendar between two dates, so it can always be broadcast.
     months = F.broadcast(span.select(F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("m")).select(F.last_day("m").alias("month_end")))
-    monthly = transactions.groupBy("policy_id", "fund_id", month.alias("month")).agg(F.coalesce(F.sum("net_amount"), F.lit(0)).alias("net"))
-    held = monthly.join(months, F.col("month") <= F.col("month_end")).groupBy("policy_id", "fund_id", "month_end").agg(F.sum("net").alias("held"))
-    manager = valid_at_month_ends(funds, "fund_id", months, "asset_manager_number")
-    broker = valid_at_month_ends(brokers, "policy_id", months, "broker_id")
-    placed = held.join(manager, ["fund_id", "month_end"], "left").join(broker, ["policy_id", "month_end"], "left")
-    return placed.groupBy("month_end", "broker_id", flows.manager_split("asset_manager_number", HOUSE_ASSET_MANAGER).alias("manager_split")).agg(
-        F.sum("held").cast("decimal(28,2)").alias("net_invested"), F.countDistinct("policy_id").alias("policies")
+
+    def change(month: Column, total: int, house: int) -> Column:
+        """What a transaction adds to (1) or takes from (-1) all holdings and those managed by the house, from ``month`` on."""
+        amounts = [(F.col("net") * F.lit(sign)).cast("decimal(18,2)") for sign in (total, house)]
+        return F.struct(month.alias("month"), amounts[0].alias("net"), F.lit(total).alias("n"), amounts[1].alias("house_net"), F.lit(house).alias("house_n"))
+
+    booked = transactions.where("price_date IS NOT NULL").select("policy_id", "fund_id", F.last_day("price_date").alias("month"), F.coalesce("net_amount", F.lit(0)).alias("net"))
+    later = F.filter(F.coalesce("spans", F.array()), lambda s: s["next"] > F.col("month"))
+    moves = F.flatten(F.transform(later, lambda s: F.array(change(F.greatest("month", s["first"]), 0, 1), change(s["next"], 0, -1))))
+    changes = booked.join(house_spans(funds, months), "fund_id", "left").select("policy_id", F.inline(F.concat(F.array(change(F.col("month"), 1, 0)), moves)))
+    sums = ["net", "n", "house_net", "house_n"]
+    monthly = changes.groupBy("policy_id", "month").agg(*[F.sum(c).alias(c) for c in sums])
+    in_order = Window.partitionBy("policy_id").orderBy("month")
+    held = monthly.select("policy_id", "month", F.lead("month").over(in_order).alias("next"), *[F.sum(c).over(in_order).alias(c) for c in sums])
+    # Holdings lie dealt and sorted by policy already, so a merge moves the brokers only.
+    history = brokers.groupBy("policy_id").agg(F.collect_list(F.struct("start_date", "id", "end_date", "broker_id")).alias("history"))
+    carried = held.join(history.hint("merge"), "policy_id", "left").join(
+        months, (F.col("month") <= F.col("month_end")) & (F.col("next").isNull() | (F.col("month_end") < F.col("next")))
+    )
+    valid = F.filter("history", lambda b: valid_on(F.col("month_end"), b["start_date"], b["end_date"]))
+    house = F.struct(F.lit(flows.HOUSE).alias("manager_split"), F.col("house_net").alias("held"), F.col("house_n").alias("rows"))
+    others = F.struct(F.lit(flows.THIRD_PARTY).alias("manager_split"), (F.col("net") - F.col("house_net")).alias("held"), (F.col("n") - F.col("house_n")).alias("rows"))
+    placed = carried.select("month_end", "policy_id", F.array_max(valid)["broker_id"].alias("broker_id"), F.inline(F.array(house, others))).where("rows > 0")
+    return placed.groupBy("month_end", "broker_id", "manager_split").agg(
+        F.sum("held").cast("decimal(28,2)").alias("net_invested"), F.count("policy_id").alias("policies")
     )
 
 
