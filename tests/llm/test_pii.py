@@ -3,6 +3,7 @@
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.llm import pii
@@ -75,4 +76,15 @@ def test_secrets_are_found_among_many_numbers(spark):
     texts += [f"token={'a1' * i}" for i in range(3, 11)] + ["colour: green"] * 5
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     spotted = docs.select(pii.base_spans(F.col("text")).alias("base"), pii.candidates(F.col("text")).alias("proposed"))
-    assert "secret" in pii.learn_spans(spotted, sample_rows=80).thresholds
+    assert "secret" in pii.learn_spans(spotted).thresholds
+
+
+@pytest.mark.parametrize("operator", [pii.find_personal_data])
+def test_trees_and_thresholds_are_learned_from_all_proposals(spark, monkeypatch, operator):
+    """Thousands of secrets that all differ in their form; made up for the test."""
+    texts = [f"token={'a' * i}{'1' * j}" for i in range(4, 80) for j in range(1, 77)] + ["colour: green"] * 3
+    fit, threshold_at, fitted, weighed = pii.GBTClassifier.fit, pii.threshold_at, [], []
+    monkeypatch.setattr(pii.GBTClassifier, "fit", lambda self, frame: fitted.append(frame.count()) or fit(self, frame))
+    monkeypatch.setattr(pii, "threshold_at", lambda scored, precision: weighed.append(sum(r[2] for r in scored)) or threshold_at(scored, precision))
+    operator(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert fitted == [len(set(texts))] and sum(weighed) == len(texts)

@@ -1,7 +1,7 @@
 """Personal data in text: exact patterns, and further spans chosen by gradient-boosted trees.
 
 High-recall generators propose numbers, assigned values and contacts, which may overlap. Boosted trees score each
-by its format and the words before it, and every kind has its own threshold, set on rows kept out of training.
+by its format and the words before it, and every kind has its own threshold. All proposals of a corpus are learned from.
 The trees become conditional expressions, so a corpus is scanned once by built-in functions only.
 
 What counts as personal is learned from spans that prove themselves: those that meet an exact pattern with its
@@ -13,13 +13,12 @@ from __future__ import annotations
 
 import re
 from functools import reduce
-from itertools import product
+from math import isqrt
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidemark.llm.common import free_name, stored, table
 
@@ -185,12 +184,12 @@ def threshold_at(scored: list[tuple[float, int, float]], precision: float) -> fl
     return best
 
 
-def learn_spans(spotted: DataFrame, precision: float = 0.95, sample_rows: int = 20_000) -> SpanModel:
-    """Fit on at most ``sample_rows`` distinct proposals of rows with the columns ``base`` and ``proposed``.
+def learn_spans(spotted: DataFrame, precision: float = 0.95) -> SpanModel:
+    """Fit on all proposals of rows with the columns ``base`` and ``proposed`` that aren't too hard to tell.
 
-    Each kind and label has an equal share of the draw and an equal weight in training, so a rare one is learned too.
-    Three quarters train the trees. The rest sets the thresholds, where proposals weigh as often as they occur; fewer
-    than four of a kind and label serve for both. Without proposals of both labels there are no trees.
+    Equal proposals are learned as one. Each kind and label has an equal weight in training, so a rare one is learned too.
+    For the thresholds, proposals weigh as often as they occur. The trees have too few leaves to remember single proposals,
+    so all serve for both. Without proposals of both labels there are no trees.
     """
 
     def example(c: Column) -> Column:
@@ -198,25 +197,19 @@ def learn_spans(spotted: DataFrame, precision: float = 0.95, sample_rows: int =
 
     known = spotted.select(F.explode(F.transform("proposed", example)).alias("p")).where("p.label IS NOT NULL")
     known = stored(known.groupBy("p.label", "p.c").agg(F.count("*").alias("n")), "span-examples")
-    totals = {(r.kind, r.label): r.n for r in known.groupBy("c.kind", "label").agg(F.sum("n").alias("n")).collect()}
-    train, aside = [], []
-    for kind, label in product(GENERATORS, (0, 1)):
-        own = known.where((F.col("c.kind") == kind) & (F.col("label") == label))
-        rows = own.orderBy(F.xxhash64("c"), "c").limit(sample_rows // 4).collect() if (kind, label) in totals else []
-        fitting, testing = (rows, rows) if len(rows) < 4 else ([r for i, r in enumerate(rows) if i % 4], rows[::4])
-        train += [(float(label), sample_rows / 4 / len(fitting), *[r.c[f] for f in FEATURES]) for r in fitting]
-        n_testing = sum(r.n for r in testing)
-        aside += [(label, r.c, r.n * totals[kind, label] / n_testing) for r in testing]
-    if len({r[0] for r in train}) < 2:
+    sizes = {(r.kind, r.label): r.n for r in known.groupBy("c.kind", "label").agg(F.count("*").alias("n")).collect()}
+    if len({label for _, label in sizes}) < 2:
         return SpanModel([], {})
-    session = spotted.sparkSession
-    schema = T.StructType([T.StructField(n, T.DoubleType()) for n in ["label", "weight", *FEATURES]])
-    frame = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(session.createDataFrame(train, schema).coalesce(1))
-    model = GBTClassifier(maxIter=8, maxDepth=3, seed=7, weightCol="weight").fit(frame)
+    total = sum(sizes.values())
+    weight = F.coalesce(*[F.when((F.col("c.kind") == kind) & (F.col("label") == label), total / n) for (kind, label), n in sizes.items()])
+    examples = known.select(F.col("label").cast("double").alias("label"), weight.alias("weight"), *[f"c.{f}" for f in FEATURES])
+    frame = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(examples)
+    # Spark looks for possible splits in as many rows as the square of maxBins: here, in all.
+    model = GBTClassifier(maxIter=8, maxDepth=3, maxBins=max(32, isqrt(total) + 1), seed=7, weightCol="weight").fit(frame)
     fitted = SpanModel([(w, t.toDebugString) for w, t in zip(model.treeWeights, model.trees)], {})
-    schema = T.StructType([known.schema["label"], known.schema["c"], T.StructField("weight", T.DoubleType())])
-    scored = session.createDataFrame(aside, schema).select("c.kind", fitted.score(F.col("c")).alias("score"), "label", "weight").collect()
-    found = {k: threshold_at([(r.score, r.label, r.weight) for r in scored if r.kind == k], precision) for k in GENERATORS}
+    # The trees give few different scores, however many proposals there are.
+    scored = known.groupBy("c.kind", fitted.score(F.col("c")).alias("score"), "label").agg(F.sum("n").alias("n")).collect()
+    found = {k: threshold_at([(r.score, r.label, r.n) for r in scored if r.kind == k], precision) for k in GENERATORS}
     fitted.thresholds = {k: v for k, v in found.items() if v is not None}
     return fitted
 
