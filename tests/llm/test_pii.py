@@ -79,7 +79,7 @@ def test_secrets_are_found_among_many_numbers(spark):
     assert "secret" in pii.learn_spans(spotted).thresholds
 
 
-@pytest.mark.parametrize("operator", [pii.find_personal_data])
+@pytest.mark.parametrize("operator", [pii.find_personal_data, pii.redact])
 def test_trees_and_thresholds_are_learned_from_all_proposals(spark, monkeypatch, operator):
     """Thousands of secrets that all differ in their form; made up for the test."""
     texts = [f"token={'a' * i}{'1' * j}" for i in range(4, 80) for j in range(1, 77)] + ["colour: green"] * 3
