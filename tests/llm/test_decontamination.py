@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -65,6 +66,33 @@ def test_single_word_item_marks_each_use(spark):
     assert sorted(empty.collect()) == sorted(docs.collect())
 
 
+@pytest.mark.parametrize("block_words", [1_000_000, 40])
+def test_passages_are_cut_by_one_python_worker_for_each_task(spark, capsys, block_words):
+    items, texts = made_up()
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    cut = decontamination.remove_benchmark_text(docs, benchmark, block_words=block_words)
+    cut.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    got = dict(cut.collect())
+    for i, text in enumerate(texts):
+        _, hit, _ = plain_overlap(text, items)
+        assert plain_words(got[i]) == [w for k, w in enumerate(plain_words(text)) if k not in hit]
+        assert hit or got[i] == text
+
+
+def test_search_does_not_hold_the_words_of_all_texts():
+    phrases = decontamination.Phrases()
+    phrases.add("1", [b"%d" % i for i in range(20)])
+    phrases.finish()
+    tracemalloc.start()
+    found = phrases.find([b"w%d" % i for i in range(5000)] for _ in range(200))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [n for n, _, _ in found] == [5000] * 200
+    assert peak < 32 * 5000 * 200  # a word alone takes more than 32 bytes
+
+
 def test_index_finds_every_occurrence():
     rng = np.random.default_rng(0)
     words = np.append(rng.integers(0, 5, 3000), 0)

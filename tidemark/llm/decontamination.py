@@ -6,13 +6,14 @@ breaks. The index holds the Burrows-Wheeler transform of that sequence in a wave
 narrows all phrases at once, sampled suffix positions locate what is left, and overlapping finds merge into spans.
 
 The benchmark is the stated query set. It is read in blocks of bounded size, and every block is searched in every
-shard, so the memory of a task depends on neither table's size.
+shard, one after the other in the same Python worker, so the memory of a task depends on neither table's size.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterable
 from itertools import repeat
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from tidemark.llm.common import alnum_words, free_name, table
+from tidemark.llm.common import alnum_words, table
 
 PHRASE_WORDS = 10
 # Words of benchmark text searched at once.
@@ -35,7 +36,7 @@ FOUND = T.StructType([
     T.StructField("spans", T.ArrayType(T.StructType([T.StructField("first", T.LongType()), T.StructField("end", T.LongType())]))),
     T.StructField("items", T.ArrayType(T.StringType())),
 ])
-_WORD = re.compile("[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
+_WORD = re.compile(b"[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
 
 
 class FMIndex:
@@ -131,14 +132,17 @@ class Phrases:
                 self.single[phrases[:, 0]] = True
         return self
 
-    def find(self, texts: list[list[bytes]]) -> list[tuple[list[tuple[int, int]], set[str]]]:
-        """For each text, given as words: merged spans of words inside a phrase, and the items that occur."""
-        if not self.by_length:
-            return [([], set()) for _ in texts]
+    def find(self, texts: Iterable[list[bytes]]) -> list[tuple[int, list[tuple[int, int]], set[str]]]:
+        """For each text, given as words: their number, merged spans of words inside a phrase, and the items that occur."""
+        # Numbers take far less memory than words, so each text is turned into them before the next one is split.
+        texts = [np.fromiter(map(self.numbers.get, text, repeat(0)), np.int32, len(text)) for text in texts]
+        nothing = [(len(t), [], set()) for t in texts]
+        if not self.by_length or not texts:
+            return nothing
         ends = np.cumsum([len(t) + 1 for t in texts])
         numbers = np.zeros(int(ends[-1]), np.int64)
         for text, end in zip(texts, ends):
-            numbers[end - len(text) - 1 : end - 1] = np.fromiter(map(self.numbers.get, text, repeat(0)), np.int64, len(text))
+            numbers[end - len(text) - 1 : end - 1] = text
         # Words that stand next to each other in some phrase; others cannot be inside an occurrence.
         both = np.flatnonzero((numbers[:-1] > 0) & (numbers[1:] > 0))
         pairs = numbers[both] * len(self.single) + numbers[both + 1]
@@ -148,7 +152,7 @@ class Phrases:
         keep[both] = keep[both + 1] = True
         places = np.flatnonzero(keep)
         if not len(places):
-            return [([], set()) for _ in texts]
+            return nothing
         gaps = np.append(0, np.cumsum(np.diff(places) > 1))
         indexed, origin = np.zeros(len(places) + int(gaps[-1]) + 1, np.int64), np.zeros(len(places) + int(gaps[-1]) + 1, np.int64)
         indexed[np.arange(len(places)) + gaps] = numbers[places]
@@ -170,7 +174,7 @@ class Phrases:
         for (first, end), t in zip(edges.tolist(), np.searchsorted(ends, edges[:, 0], side="right").tolist()):
             begin = int(ends[t]) - len(texts[t]) - 1
             spans[t].append((first - begin, end - begin))
-        return list(zip(spans, items))
+        return list(zip(map(len, texts), spans, items))
 
 
 def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -196,21 +200,20 @@ def _blocks(benchmark: DataFrame, phrase_words: int, block_words: int, item_colu
     yield block.finish()
 
 
-def _search(block: Broadcast):
-    """A column function that searches one block in each batch of texts and adds to what earlier blocks found."""
-    arrow_type = to_arrow_type(FOUND)
+def _shared_blocks(benchmark: DataFrame, *how) -> list[Broadcast]:
+    return [benchmark.sparkSession.sparkContext.broadcast(block) for block in _blocks(benchmark, *how)]
 
-    def search(texts: pa.Array, earlier: pa.Array) -> pa.Array:
-        words = [alnum_words(t.as_py() or b"") for t in texts]
-        rows = []
-        for own, old, (spans, items) in zip(words, earlier.to_pylist(), block.value.find(words)):
-            if old:
-                spans = _merged([*spans, *[(s["first"], s["end"]) for s in old["spans"]]])
-                items = items.union(old["items"])
-            rows.append({"n_words": len(own), "spans": [{"first": a, "end": b} for a, b in spans], "items": sorted(items)})
-        return pa.array(rows, type=arrow_type)
 
-    return F.arrow_udf(search, FOUND).asNondeterministic()
+def _search(blocks: list[Broadcast], texts: pa.Array) -> list[tuple[int, list[tuple[int, int]], set[str]]]:
+    """For each text: its number of words, and the merged spans and the items that any block finds."""
+    rows = [(0, [], set())] * len(texts)
+    for block in blocks:
+        found = block.value.find(alnum_words(t.as_py() or b"") for t in texts)
+        rows = [(n, _merged([*old, *spans]), before | items) for (_, old, before), (n, spans, items) in zip(rows, found)]
+        if len(blocks) > 1:
+            # A broadcast keeps its value once read; without it, the next use reads the worker's file again.
+            vars(block).pop("_value", None)
+    return rows
 
 
 def overlaps(
@@ -228,35 +231,40 @@ def overlaps(
     [first, end) of word positions inside any occurrence; ``items`` are the ids, as text, whose phrases occur.
     Null texts have no words, items without words have no phrases, and items without an id mark spans only.
     """
-    context = benchmark.sparkSession.sparkContext
-    found = F.lit(None).cast(FOUND)
-    for block in _blocks(benchmark, phrase_words, block_words, item_column, text_column):
-        found = _search(context.broadcast(block))(text.cast("binary"), found)
-    return found
+    blocks, arrow_type = _shared_blocks(benchmark, phrase_words, block_words, item_column, text_column), to_arrow_type(FOUND)
+
+    def search(texts: pa.Array) -> pa.Array:
+        rows = [
+            {"n_words": n, "spans": [{"first": a, "end": b} for a, b in spans], "items": sorted(items)} for n, spans, items in _search(blocks, texts)
+        ]
+        return pa.array(rows, type=arrow_type)
+
+    return F.arrow_udf(search, FOUND).asNondeterministic()(text.cast("binary"))
 
 
-def cut_words(text: str, spans: list[dict]) -> str:
+def cut_words(text: bytes, spans: list[tuple[int, int]]) -> bytes:
     """``text`` without the characters from the first to the last word of each span."""
     words = [m.span() for m in _WORD.finditer(text)]
     kept, at = [], 0
-    for span in spans:
-        kept.append(text[at : words[span["first"]][0]])
-        at = words[span["end"] - 1][1]
-    return "".join([*kept, text[at:]])
+    for first, end in spans:
+        kept.append(text[at : words[first][0]])
+        at = words[end - 1][1]
+    return b"".join([*kept, text[at:]])
 
 
-def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, phrase_words: int = PHRASE_WORDS, text_column: str = "text") -> DataFrame:
+def remove_benchmark_text(
+    docs: DataFrame, benchmark: DataFrame, phrase_words: int = PHRASE_WORDS, text_column: str = "text", block_words: int = BLOCK_WORDS
+) -> DataFrame:
     """``docs`` with every benchmark passage cut out of its text; all rows and other columns stay as they are."""
-    found = free_name(docs, "found")
+    blocks = _shared_blocks(benchmark, phrase_words, block_words, "item_id", "text")
 
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array([cut_words(t, s) if s else t for t, s in zip(texts.to_pylist(), spans.to_pylist())], pa.string())
+    def cut(texts: pa.Array) -> pa.Array:
+        """The texts that have a span, without it; the others are null."""
+        return pa.array([cut_words(t.as_py(), spans) if spans else None for t, (_, spans, _) in zip(texts, _search(blocks, texts))], pa.binary())
 
-    marked = docs.withColumn(found, overlaps(F.col(text_column), benchmark, phrase_words))
-    # Only texts with a span are sent to the second function; the others go as nulls.
-    hit = F.size(F.col(f"{found}.spans")) > 0
-    shorter = F.arrow_udf(cut, T.StringType())(F.when(hit, F.col(text_column)), F.when(hit, F.col(f"{found}.spans")))
-    return marked.withColumn(text_column, F.when(hit, shorter).otherwise(F.col(text_column))).drop(found)
+    # Search and cut are one function: two would need a second Python worker for every task.
+    shorter = F.arrow_udf(cut, T.BinaryType()).asNondeterministic()(F.col(text_column).cast("binary"))
+    return docs.withColumn(text_column, F.coalesce(shorter.cast("string"), F.col(text_column)))
 
 
 def benchmark_overlap(spark, root: str) -> DataFrame:
