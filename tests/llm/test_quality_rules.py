@@ -3,6 +3,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from tidemark.llm import quality_rules
 
 
@@ -52,3 +54,13 @@ def test_learned_list_separates_held_out_rows(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, r in judged.items() if r.kept}
     assert {r.doc_id for r in quality_rules.judge(docs, labels.limit(0)).where("kept").collect()} >= {r[0] for r in rows}
     assert quality_rules.judge(docs.limit(0), labels).count() == 0
+
+
+def test_rules_are_learned_from_all_labelled_texts(spark):
+    """Of 60,000 labelled texts, only the 15 with symbols are of low quality; all counts are made up for the test."""
+    made = {"n_words": F.col("id") % 50 + 60, "word_chars": F.col("id") % 70 + 300, "n_symbols": F.when(F.col("id") % 4000 == 7, 9).otherwise(0)}
+    counted = spark.range(60_000).select(F.col("id").alias("doc_id"), *[made.get(c, F.lit(5)).cast("long").alias(c) for c in quality_rules.COUNTS])
+    labels = counted.select("doc_id", (F.col("n_symbols") == 0).cast("int").alias("quality"))
+    rules = quality_rules.rules_from_labels(counted, labels)
+    rejected = counted.where(quality_rules.first_rule(rules).isNotNull())
+    assert {r.n_symbols for r in rejected.collect()} == {9} and rejected.count() == 15

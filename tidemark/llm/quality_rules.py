@@ -70,9 +70,6 @@ class Condition:
     above: bool
     threshold: float
 
-    def holds(self, values: dict[str, np.ndarray]) -> np.ndarray:
-        return values[self.measure] > self.threshold if self.above else values[self.measure] <= self.threshold
-
     def sql(self) -> str:
         return f"({MEASURES[self.measure]}) {'>' if self.above else '<='} {self.threshold!r}D"
 
@@ -80,59 +77,16 @@ class Condition:
 Rule = tuple[Condition, ...]
 
 
-def _covered(rule: Rule, values: dict[str, np.ndarray], n: int) -> np.ndarray:
-    return np.logical_and.reduce([np.ones(n, bool), *[c.holds(values) for c in rule]])
-
-
-def _grow(values: dict[str, np.ndarray], low: np.ndarray, cuts: int) -> Rule:
-    """Add the condition with the largest information gain until no good text is covered."""
-    rule, inside = (), np.ones(len(low), bool)
-    while (inside & ~low).any():
-        p, n = (inside & low).sum(), (inside & ~low).sum()
-        best, gain = None, 1e-6
-        for measure, column in values.items():
-            for threshold in np.unique(np.quantile(column[inside], np.linspace(0, 1, cuts))):
-                for above in (True, False):
-                    condition = Condition(measure, above, float(threshold))
-                    held = inside & condition.holds(values)
-                    p2, n2 = (held & low).sum(), (held & ~low).sum()
-                    found = p2 * (np.log2(p2 / (p2 + n2)) - np.log2(p / (p + n))) if p2 else 0
-                    if found > gain:
-                        best, gain = condition, found
-        if best is None:
-            break
-        rule, inside = (*rule, best), inside & best.holds(values)
-    return rule
-
-
-def learn_rules(values: dict[str, np.ndarray], low: np.ndarray, precision: float = 0.9, least: int = 3, cuts: int = 24) -> list[Rule]:
-    """Ordered rules for low-quality texts. Each holds for at least ``least`` rows set aside, of which at least
-    the share ``precision`` are low-quality; learning stops at the first rule that doesn't reach this."""
-    rules, aside = [], np.arange(len(low)) % 3 == 2
-    left = np.ones(len(low), bool)
-    while (left & ~aside & low).any():
-        grow, test = left & ~aside, left & aside
-        rule = _grow({k: v[grow] for k, v in values.items()}, low[grow], cuts)
-        tested, truth = {k: v[test] for k, v in values.items()}, low[test]
-
-        def worth(r: Rule) -> tuple[float, int]:
-            held = _covered(r, tested, len(truth))
-            return ((held & truth).sum() + 1) / (held.sum() + 2), -len(r)
-
-        rule = max((rule[:i] for i in range(1, len(rule) + 1)), key=worth, default=())
-        held = _covered(rule, tested, len(truth))
-        if not rule or held.sum() < least or (held & truth).sum() < precision * held.sum():
-            break
-        rules.append(rule)
-        left &= ~_covered(rule, values, len(low))
-    return rules
+def meets(rule: Rule) -> Column:
+    """Whether a text with the columns of ``COUNTS`` meets all conditions of a rule."""
+    return F.expr(" AND ".join(c.sql() for c in rule) or "true")
 
 
 def first_rule(rules: list[Rule]) -> Column:
     """The number of the first rule that a text with the columns of ``COUNTS`` meets, from 1; null if none."""
     chosen = F.lit(None).cast("int")
     for i, rule in reversed(list(enumerate(rules, 1))):
-        chosen = F.when(F.expr(" AND ".join(c.sql() for c in rule)), F.lit(i)).otherwise(chosen)
+        chosen = F.when(meets(rule), F.lit(i)).otherwise(chosen)
     return F.when(F.col("n_words") > 0, chosen)
 
 
@@ -141,19 +95,82 @@ def fails_base() -> Column:
     return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
 
 
-def rules_from_labels(counted: DataFrame, labels: DataFrame, id_column: str = "doc_id", sample_rows: int = 20_000) -> list[Rule]:
-    """Learn from at most ``sample_rows`` labelled documents that pass the base rule, drawn evenly by id.
+def _rounded_up(value: Column) -> Column:
+    """``value`` rounded up by less than 1 %, to a multiple of a power of two.
+
+    That is exact in floating point, so comparing a value with a rounded one gives the same result before and after rounding it.
+    """
+    step = F.pow(F.lit(2.0), F.floor(F.log2(value)) - 7)
+    return F.when(value > 0, F.ceil(value / step) * step).otherwise(value)
+
+
+def _best_condition(examples: DataFrame, cuts: int) -> tuple[Condition | None, bool]:
+    """The condition with the largest information gain, and whether it covers low-quality texts only.
+
+    All examples are counted by rounded value, so few rows come back however many there are. Thresholds are quantiles.
+    """
+    values = examples.select("low", F.posexplode("measured").alias("measure", "value")).where("value IS NOT NULL")
+    counted = values.groupBy("measure", "value").agg(F.count_if("low").alias("low"), F.count("*").alias("n")).toArrow()
+    counted = counted.sort_by([("measure", "ascending"), ("value", "ascending")])
+    found = {name: counted[name].to_numpy() for name in counted.column_names}
+    best, gain, pure = None, 1e-6, False
+    for i, measure in enumerate(MEASURES):
+        value, low, n = (found[name][found["measure"] == i] for name in ("value", "low", "n"))
+        if not 0 < low.sum() < n.sum():
+            continue
+        low, n = np.cumsum(low), np.cumsum(n)
+        for at in np.unique(np.searchsorted(n, np.linspace(0, 1, cuts) * n[-1])):
+            for above in (True, False):
+                p2, all2 = (low[-1] - low[at], n[-1] - n[at]) if above else (low[at], n[at])
+                new = p2 * (np.log2(p2 / all2) - np.log2(low[-1] / n[-1])) if p2 else 0
+                if new > gain:
+                    best, gain, pure = Condition(measure, above, float(value[at])), new, p2 == all2
+    return best, pure
+
+
+def _grow(examples: DataFrame, cuts: int) -> Rule:
+    """Add the best condition until no good text is covered."""
+    rule, pure = (), False
+    while not pure:
+        best, pure = _best_condition(examples.where(meets(rule)), cuts)
+        if best is None:
+            break
+        rule = (*rule, best)
+    return rule
+
+
+def learn_rules(examples: DataFrame, precision: float = 0.9, least: int = 3, cuts: int = 24) -> list[Rule]:
+    """Ordered rules for low-quality texts. Each holds for at least ``least`` rows set aside, of which at least
+    the share ``precision`` are low-quality; learning stops at the first rule that doesn't reach this.
+
+    ``examples`` has the columns of ``COUNTS``, the rounded measures as the array ``measured``, and ``low`` and ``aside``.
+    """
+    rules = []
+    while True:
+        left = examples.where(first_rule(rules).isNull())
+        grown = _grow(left.where("NOT aside"), cuts)
+        if not grown:
+            return rules
+        starts = [grown[:i] for i in range(1, len(grown) + 1)]
+        tested = left.where("aside").agg(*[F.count_if(meets(r)) for r in starts], *[F.count_if(meets(r) & F.col("low")) for r in starts]).first()
+        rule, held, low = max(zip(starts, tested, tested[len(starts) :]), key=lambda r: ((r[2] + 1) / (r[1] + 2), -len(r[0])))
+        if held < least or low < precision * held:
+            return rules
+        rules.append(rule)
+
+
+def rules_from_labels(counted: DataFrame, labels: DataFrame, id_column: str = "doc_id") -> list[Rule]:
+    """Learn from all labelled documents that pass the base rule; a third of them, by id, is set aside for pruning.
 
     ``counted`` has the id and the columns of ``COUNTS``; ``labels`` has the id and ``quality``, 0 for low. Labels
     that are null are left out, and of several for one id the lowest counts. Without labels there are no rules.
     """
     quality = labels.groupBy(F.col(id_column).alias("labelled_id")).agg(F.min("quality").alias("quality")).where("quality IS NOT NULL")
     usable = counted.where(~fails_base()).join(quality, F.col(id_column) == F.col("labelled_id"))
-    sample = usable.select(F.xxhash64("labelled_id").alias("draw"), "quality", *[F.expr(sql).cast("double").alias(name) for name, sql in MEASURES.items()])
-    rows = sample.orderBy("draw", *MEASURES).limit(sample_rows).toArrow()
-    if not rows.num_rows:
-        return []
-    return learn_rules({name: rows[name].to_numpy() for name in MEASURES}, rows["quality"].to_numpy() == 0)
+    measured = F.array(*[_rounded_up(F.expr(sql).cast("double")) for sql in MEASURES.values()])
+    aside = F.pmod(F.xxhash64("labelled_id"), F.lit(3)) == 2
+    examples = usable.select(*COUNTS, measured.alias("measured"), (F.col("quality") == 0).alias("low"), aside.alias("aside"))
+    return learn_rules(stored(examples, "labelled-counts"))
 
 
 def judge(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
